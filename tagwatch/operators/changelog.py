@@ -159,10 +159,13 @@ def _diff(before: Column, after: Column) -> Column:
     return F.map_filter(before, lambda k, v: ~v.eqNullSafe(F.try_element_at(after, k)))
 
 
-def rule_change_tap(changes: DataFrame) -> DataFrame:
+def rule_change_tap(changes: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every parseable change flattened: table, type, time, new data and the
-    old values of the keys an update changed."""
-    d = changes.dropDuplicates(["seq"]).filter(is_json_object(F.col("json")))
+    old values of the keys an update changed. A stream passes ``dedupe=False``
+    and collapses redelivered seqs where it reads the output, keeping no
+    unbounded de-duplication state."""
+    d = (changes.dropDuplicates(["seq"]) if dedupe else changes) \
+        .filter(is_json_object(F.col("json")))
     env = F.from_json("json", CHANGE_ENVELOPE)
     both = is_json_object(F.get_json_object("json", "$.before")) \
         & is_json_object(F.get_json_object("json", "$.after"))

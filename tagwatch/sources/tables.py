@@ -11,8 +11,15 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Every time in the data model is UTC: windows, dates and time text are
+    computed in the session zone, so the readers pin it to UTC."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table from ``<base_dir>/<name>.parquet``."""
+    use_utc(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
 
 
