@@ -47,11 +47,12 @@ def norm(v):
         return v.isoformat()
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
+        v = v.asDict()
+    if isinstance(v, dict):
+        # Structs and maps alike become (key, value) pairs in key order.
+        return tuple(sorted(((k, norm(x)) for k, x in v.items()), key=repr))
+    if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
 
