@@ -14,19 +14,31 @@ def window_col(ts: str = "ts", size_seconds: int = DEFAULT_WINDOW_SECONDS):
 
 
 def presence(valid: DataFrame, size_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
-    """One row per (topic, window) with a valid reading: the sorted set of names
-    seen and the number of distinct readings.
-
-    ``valid`` may still hold redelivered copies: they share (topic, log_offset,
-    pos), so the distinct count and the name set ignore them and no separate
-    de-duplication shuffle is needed. Keeps the ``window`` struct so later
-    steps keyed by (topic, window) reuse this aggregation's partitioning.
+    """One row per (topic, window) with a valid reading: the sorted set of
+    names seen. A single exchange on (topic, window) after a map-side partial
+    ``collect_set``; redelivered copies add nothing to a set. Keeps the
+    ``window`` struct so later steps keyed by (topic, window) reuse this
+    partitioning."""
+    return (valid.groupBy("topic", window_col("ts", size_seconds).alias("window"))
+            .agg(F.sort_array(F.collect_set("name")).alias("seen")))
+
+
+def presence_counts(valid: DataFrame, size_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Presence rows plus ``n_readings``, the distinct readings per window.
+
+    ``valid`` may hold redelivered copies, which share (topic, log_offset,
+    pos) and hence a window. Rows are exchanged once, by (topic, window);
+    the per-name distinct count and the per-window roll-up then both run on
+    that partitioning without another shuffle, and the hot topic spreads over
+    its many windows.
     """
-    return (
-        valid.groupBy("topic", window_col("ts", size_seconds).alias("window"))
-        .agg(F.sort_array(F.collect_set("name")).alias("seen"),
-             F.count_distinct("log_offset", "pos").alias("n_readings"))
-    )
+    w = valid.withColumn("window", window_col("ts", size_seconds))
+    per_name = (w.repartition("topic", "window")
+                .groupBy("topic", "window", "name")
+                .agg(F.count_distinct("log_offset", "pos").alias("n")))
+    return per_name.groupBy("topic", "window").agg(
+        F.sort_array(F.collect_list("name")).alias("seen"),
+        F.sum("n").alias("n_readings"))
 
 
 def flatten_presence(p: DataFrame) -> DataFrame:

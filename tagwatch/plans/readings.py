@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tagwatch.operators import readings as R
 from tagwatch.operators.alerts import build_alerts as _build_alerts, payload_json
 from tagwatch.operators.detect import attach
-from tagwatch.operators.presence import DEFAULT_WINDOW_SECONDS, flatten_presence
+from tagwatch.operators.presence import DEFAULT_WINDOW_SECONDS, flatten_presence, presence_counts
 from tagwatch.operators.rules import expand_items, rules_in_force, rule_periods as _rule_periods
 from tagwatch.operators.rules import rule_validation_report as _rule_validation_report
 from tagwatch.operators.throttle import throttle
 from tagwatch.plans.common import (missing_with_rules, output_dir, readings, rules,
-                                   window_presence, write_table)
+                                   valid_with_copies, window_presence, write_table)
 
 
 def land_readings(spark: SparkSession, base: str, out_dir: str | None = None) -> str:
@@ -42,7 +42,7 @@ def reading_rejects(spark: SparkSession, base: str, out_dir: str | None = None)
 
 def tag_presence(spark: SparkSession, base: str,
                  size_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
-    return flatten_presence(window_presence(spark, base, size_seconds))
+    return flatten_presence(presence_counts(valid_with_copies(spark, base), size_seconds))
 
 
 def rule_periods(spark: SparkSession, base: str) -> DataFrame:
