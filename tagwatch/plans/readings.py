@@ -12,18 +12,23 @@ from tagwatch.operators.presence import DEFAULT_WINDOW_SECONDS, flatten_presence
 from tagwatch.operators.rules import expand_items, rules_in_force, rule_periods as _rule_periods
 from tagwatch.operators.rules import rule_validation_report as _rule_validation_report
 from tagwatch.operators.throttle import throttle
-from tagwatch.plans.common import (missing_with_rules, output_dir, readings, rules,
+from tagwatch.plans.common import (committed, missing_with_rules, output_dir, readings, rules,
                                    valid_with_copies, window_presence, write_table)
 
 
 def land_readings(spark: SparkSession, base: str, out_dir: str | None = None) -> str:
     """Validate the landed readings once and write them partitioned by status:
     ``status=valid`` is the typed readings table, ``bad_time`` and
-    ``bad_value`` the quarantine, ``incomplete`` the silently dropped rows."""
+    ``bad_value`` the quarantine, ``incomplete`` the silently dropped rows.
+    With an ``out_dir`` already holding a committed table, that table is
+    reused, so the typed readings and the quarantine come from one pass."""
     out = output_dir(spark, "readings", out_dir)
+    path = f"{out}/classified"
+    if out_dir and committed(spark, path):
+        return path
     R.classify(R.distinct_readings(readings(spark, base))) \
-        .write.partitionBy("status").parquet(f"{out}/classified")
-    return f"{out}/classified"
+        .write.partitionBy("status").parquet(path)
+    return path
 
 
 def valid_readings(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

@@ -33,8 +33,18 @@ def earlier_batches(spark: SparkSession, table: str, batch_id: int,
 
 
 def new_keys_only(batch: DataFrame, landed: DataFrame | None, keys: list[str]) -> DataFrame:
-    """Rows of ``batch`` whose key was not landed by an earlier batch, one per key."""
+    """Rows of ``batch`` whose key was not landed by an earlier batch, one per key.
+
+    The last key column is a log position that grows with time, so only
+    landed rows at or above the batch's smallest position can match; that
+    bound is pushed to the parquet scan, whose row-group statistics skip the
+    older history instead of reading every landed key each micro-batch.
+    """
     fresh = batch.dropDuplicates(keys)
     if landed is None:
         return fresh
-    return fresh.join(landed.select(*keys).distinct(), keys, "left_anti")
+    lowest = fresh.agg(F.min(keys[-1])).first()[0]
+    if lowest is None:
+        return fresh
+    recent = landed.filter(F.col(keys[-1]) >= F.lit(lowest)).select(*keys).distinct()
+    return fresh.join(recent, keys, "left_anti")
