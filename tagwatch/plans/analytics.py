@@ -134,11 +134,12 @@ def upsert_last_values(current: DataFrame | None, valid_batch: DataFrame) -> Dat
 
 
 def series_last_value(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Build the current-value table by upserting the readings into it."""
-    out = output_dir(spark, "series_last_value", out_dir)
-    table = upsert_last_values(None, valid_with_copies(spark, base))
-    table.write.parquet(f"{out}/current")
-    return spark.read.parquet(f"{out}/current")
+    """Upsert the valid readings into the current-value table at ``out_dir``
+    (a new table when absent) and return the new current version."""
+    from tagwatch.sinks.versioned import VersionedTable
+    table = VersionedTable(spark, f"{output_dir(spark, 'series_last_value', out_dir)}/current")
+    merged = upsert_last_values(table.current(), valid_with_copies(spark, base))
+    return table.commit(merged.select(*LAST_VALUE_COLUMNS))
 
 
 def topic_tag_coverage(spark: SparkSession, base: str) -> DataFrame:

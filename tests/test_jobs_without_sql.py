@@ -209,3 +209,9 @@ def test_delivery_retries_and_skips_delivered(spark, out):
 
     again = deliver(spark, alerts, "mem://", f"{out}/log", transport=refuse, backoff_s=0)
     assert again.count() == 6 and all(r["delivered"] for r in again.collect())
+
+
+def test_series_last_value_runs_as_upserts(spark, base, out):
+    first = sorted(analytics.series_last_value(spark, base, out).collect())
+    again = sorted(analytics.series_last_value(spark, base, out).collect())
+    assert first == again and len(first) > 0
