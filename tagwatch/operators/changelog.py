@@ -193,3 +193,18 @@ def changed_columns(changes: DataFrame) -> DataFrame:
         .withColumn("new_value", F.try_element_at(F.col("a"), F.col("column"))) \
         .filter(~F.col("old_value").eqNullSafe(F.col("new_value"))) \
         .select("seq", "table", "column", "old_value", "new_value")
+
+
+def snapshot_as_changes(rules: DataFrame, snapshot_ms: int, first_seq: int = 1) -> DataFrame:
+    """A snapshot of the rule table (read with ``spark.read.jdbc`` or from
+    files) as ``r`` change records, so it can be unioned in front of a
+    change log. A row's seq is ``first_seq + id``: ids are unique, and when
+    two rows name one topic the larger id is applied last and wins, as in
+    the rule table itself."""
+    image = F.struct(*[F.col(f).alias(f) for f in RULE_FIELDS])
+    env = F.struct(
+        F.lit(None).cast("string").alias("before"), image.alias("after"), F.lit("r").alias("op"),
+        F.lit(int(snapshot_ms)).alias("ts_ms"),
+        F.struct(F.lit(RULE_TABLE).alias("table")).alias("source"))
+    return rules.filter(F.col("id").isNotNull()).select(
+        (F.lit(int(first_seq)) + F.col("id")).cast("bigint").alias("seq"), F.to_json(env).alias("json"))

@@ -83,3 +83,26 @@ def test_frame_landing_is_exactly_once(spark, tmp_path):
     landed = sorted((r["log_offset"], bytes(r["value"])) for r in spark.read.parquet(out).collect())
     assert landed == [(i, bytes([i])) for i in range(5)]
     assert os.path.isdir(ck)
+
+
+def test_feed_framing_stream_keeps_every_sample(spark, tmp_path):
+    from tagwatch.sources.frames import decode_frame
+    src, log, ck = (str(tmp_path / x) for x in ("src", "log", "ck"))
+    schema = "sample_id bigint, topic string, tag_name string, int_value int, str_value string, ts_ms bigint"
+    base = 1_772_409_600_000
+    rows = [(i, "feed", f"T{i % 3}", i, None if i % 2 else "True", base + 300 * i) for i in range(30)]
+    append_file(spark, rows[:15], schema, src)
+    append_file(spark, rows[15:], schema, src)
+    J.start_feed_framing(read_table_stream(spark, src, "feed_samples", 1), log, ck,
+                         available_now=True).awaitTermination()
+    frames = spark.read.parquet(f"{log}/staged").collect()
+    assert all(r["key"] is None for r in frames)
+    assert sum(len(decode_frame(bytes(r["value"]))) for r in frames) == 30
+
+
+def test_snapshot_changes_feed_the_rule_state(spark):
+    from tagwatch.operators.changelog import latest_rules, snapshot_as_changes
+    rules = spark.createDataFrame([(1, "a,b", "T", "8h", 1), (2, "c", "U", "1d", 1)],
+                                  "id bigint, tag_name string, tag_topic string, send_period string, send_times int")
+    got = {r["tag_topic"]: r["tag_name"] for r in latest_rules(snapshot_as_changes(rules, 0)).collect()}
+    assert got == {"T": "a,b"}
