@@ -6,6 +6,13 @@ candidate), so no window function or bucketing expresses it. Candidates are
 hash-partitioned by key and sorted within each partition; an Arrow-batched
 fold on executors then streams through them keeping only the current key's
 ``quiet_until``. No key's candidates are gathered into one row or one list.
+
+Size of a key: the key is ``<tag>-<yyyy-MM-dd>``, so it holds at most one
+day of windows (8,640 at 10 s) for each topic that carries that tag name. A
+hot key is bounded by the rule configuration, not by the reading volume, and
+costs one task a sequential pass with constant memory. The exchange uses
+repartition by column, so adaptive execution may merge small partitions but
+never splits a key across tasks.
 """
 
 from __future__ import annotations
@@ -50,7 +57,7 @@ def throttle(candidates: DataFrame, key: str, ts: str, period_ms: str,
     """
     df = candidates.withColumn("_tk", F.col(key)).withColumn("_tts", F.col(ts)) \
         .withColumn("_tp", F.col(period_ms))
-    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df = df.repartition(parts, "_tk").sortWithinPartitions("_tk", "_tts", *order)
+    df = (df.repartition(num_partitions, "_tk") if num_partitions else df.repartition("_tk")) \
+        .sortWithinPartitions("_tk", "_tts", *order)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     return df.mapInArrow(_fold, f"{fields}, sent boolean").drop("_tk", "_tts", "_tp")
