@@ -17,9 +17,11 @@ READING_ID = ["topic", "log_offset", "pos"]
 
 
 def distinct_readings(raw: DataFrame) -> DataFrame:
-    """Collapse redelivered copies: rows equal in (topic, log_offset, pos) are
-    exact copies, so any one of them stands for all."""
-    return raw.dropDuplicates(READING_ID)
+    """Collapse redelivered copies. Rows equal in (topic, log_offset, pos) are
+    exact copies, so a distinct over all columns keeps one of each: a hash
+    aggregate that reuses a partitioning on the identity columns, where a
+    keep-first de-duplication would sort."""
+    return raw.distinct()
 
 
 def is_complete(name: Column, time: Column, value: Column) -> Column:

@@ -28,7 +28,7 @@ def parse_alert_payloads(spark: SparkSession, base: str) -> DataFrame:
     return parsed(spark, base)
 
 
-def judged(spark: SparkSession, base: str) -> DataFrame:
+def flagged(spark: SparkSession, base: str) -> DataFrame:
     """Usable candidates flagged ``sent`` by the throttle, per payload key,
     ordered by ts, topic (nulls first), log_offset."""
     return throttle(usable(spark, base), "key", "ts", "period_ms",
@@ -36,7 +36,7 @@ def judged(spark: SparkSession, base: str) -> DataFrame:
 
 
 def throttle_alerts(spark: SparkSession, base: str) -> DataFrame:
-    return judged(spark, base).filter("sent").select(*SENT_COLUMNS)
+    return flagged(spark, base).filter("sent").select(*SENT_COLUMNS)
 
 
 def shared_alert_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -50,7 +50,7 @@ def shared_alert_keys(spark: SparkSession, base: str) -> DataFrame:
 
 def alert_volume_daily(spark: SparkSession, base: str) -> DataFrame:
     """Candidates, sent alerts and distinct keys per topic and UTC day."""
-    j = judged(spark, base).withColumn("day", F.to_date(F.timestamp_millis("ts")))
+    j = flagged(spark, base).withColumn("day", F.to_date(F.timestamp_millis("ts")))
     return j.groupBy("topic", "day").agg(
         F.count(F.lit(1)).alias("n_candidates"),
         F.count(F.when(F.col("sent"), 1)).alias("n_sent"),

@@ -10,11 +10,11 @@ from tagwatch.operators.presence import DEFAULT_WINDOW_SECONDS, presence
 from tagwatch.operators.rules import rules_in_force
 from tagwatch.operators.detect import attach, explode_missing
 from tagwatch.session import run_dir
-from tagwatch.sources.tables import read_table
+from tagwatch.sources.tables import read_table, spread_by
 
 
 def readings(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "tag_readings")
+    return spread_by(read_table(spark, base, "tag_readings"), R.READING_ID)
 
 
 def rules(spark: SparkSession, base: str) -> DataFrame:

@@ -17,6 +17,25 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def spread_by(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Give CPU-heavy per-row work (validation, frame decoding) every core.
+
+    A scan runs one task per split and never splits a parquet row group, so
+    a table stored as a few large row groups would be validated by a few
+    tasks. Only when the scan has fewer splits than the cluster has task
+    slots are rows hash-distributed by ``cols`` (the record identity), which
+    needs no sort and lets a later de-duplication on the same columns reuse
+    the partitioning. A large table already has more splits than slots and
+    is left as it is.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a session without RDD access: keep the scan as it is
+        return df
+    return df.repartition(slots, *cols) if splits < slots else df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table from ``<base_dir>/<name>.parquet``."""
     use_utc(spark)
