@@ -215,3 +215,12 @@ def test_series_last_value_runs_as_upserts(spark, base, out):
     first = sorted(analytics.series_last_value(spark, base, out).collect())
     again = sorted(analytics.series_last_value(spark, base, out).collect())
     assert first == again and len(first) > 0
+
+
+def test_offset_gaps_across_buckets(spark):
+    from tagwatch.plans.frames import offset_gaps
+    offsets = [0, 1, 2, 5, 6, 7, 8, 15, 16, 17, 40]
+    df = spark.createDataFrame([("A", 0, o) for o in offsets] + [("A", 1, 3), ("A", 1, 4)],
+                               "topic string, log_partition int, log_offset bigint")
+    got = sorted(tuple(r) for r in offset_gaps(df, bucket=4).collect())
+    assert got == [("A", 0, 3, 4, 2), ("A", 0, 9, 14, 6), ("A", 0, 18, 39, 22)]
