@@ -15,6 +15,7 @@ from tagwatch.operators import readings as R
 from tagwatch.operators.joins import broadcast_if_small
 from tagwatch.operators.presence import DEFAULT_WINDOW_SECONDS, window_col
 from tagwatch.operators.rules import expand_items, rule_periods, rules_in_force
+from tagwatch.operators.sequences import consecutive_pairs
 from tagwatch.plans.common import (missing_with_rules, output_dir, readings, rules,
                                    valid_with_copies, window_presence)
 
@@ -51,19 +52,22 @@ def _occupied_windows(spark: SparkSession, base: str, size_seconds: int) -> Data
         "topic", window_col("ts", size_seconds).start.alias("window_start")).distinct()
 
 
+DAY_US = 86_400 * 1_000_000
+
+
 def silent_topics(spark: SparkSession, base: str,
                   size_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
-    """Runs of empty windows between a ruled topic's first and last window."""
+    """Runs of empty windows between a ruled topic's first and last window,
+    from consecutive occupied windows paired day by day."""
     ruled = broadcast_if_small(_rule_items(spark, base).select("topic"))
-    occ = _occupied_windows(spark, base, size_seconds).join(ruled, "topic")
-    w = Window.partitionBy("topic").orderBy("window_start")
+    occ = _occupied_windows(spark, base, size_seconds).join(ruled, "topic") \
+        .withColumn("w_us", F.unix_micros("window_start"))
+    pairs = consecutive_pairs(occ, ["topic"], "w_us", F.floor(F.col("w_us") / F.lit(DAY_US)))
     size_us = int(size_seconds) * 1_000_000
-    gaps = occ.withColumn("prev", F.lag("window_start").over(w)).filter(F.col("prev").isNotNull())
-    n = ((F.unix_micros("window_start") - F.unix_micros("prev")) / F.lit(size_us)).cast("bigint") - 1
-    return gaps.withColumn("n_windows", n).filter(F.col("n_windows") > 0).select(
-        "topic",
-        F.timestamp_micros(F.unix_micros("prev") + F.lit(size_us)).alias("silence_start"),
-        F.col("window_start").alias("silence_end"), "n_windows")
+    n = ((F.col("next") - F.col("prev")) / F.lit(size_us)).cast("bigint") - 1
+    return pairs.withColumn("n_windows", n).filter(F.col("n_windows") > 0).select(
+        "topic", F.timestamp_micros(F.col("prev") + F.lit(size_us)).alias("silence_start"),
+        F.timestamp_micros("next").alias("silence_end"), "n_windows")
 
 
 def _checked_index(spark: SparkSession, base: str, size_seconds: int) -> DataFrame:
@@ -277,21 +281,19 @@ def learned_expected_tags(spark: SparkSession, base: str, share: float = 0.9,
 
 
 def learned_silence_thresholds(spark: SparkSession, base: str) -> DataFrame:
-    """Median reporting gap per series from a histogram of gaps: rows are
-    first reduced to distinct seconds, so a series holds at most one row per
-    second, and the median needs only (series, gap) counts."""
-    v = valid_with_copies(spark, base)
-    secs = v.select("topic", "name", "ts").distinct()
-    w = Window.partitionBy("topic", "name").orderBy("ts")
-    gaps = secs.withColumn("gap", F.unix_seconds("ts") - F.unix_seconds(F.lag("ts").over(w))) \
-        .filter(F.col("gap").isNotNull())
+    """Median reporting gap per series from a histogram of gaps. Gaps are
+    pairs of consecutive distinct seconds, paired day by day so no window
+    spans a whole series, and the median needs only (series, gap) counts."""
+    v = valid_with_copies(spark, base).withColumn("s", F.unix_seconds("ts"))
+    pairs = consecutive_pairs(v, ["topic", "name"], "s", F.floor(F.col("s") / F.lit(86_400)))
+    gaps = pairs.select("topic", "name", (F.col("next") - F.col("prev")).alias("gap"))
     hist = gaps.groupBy("topic", "name", "gap").agg(F.count(F.lit(1)).alias("c"))
     series = Window.partitionBy("topic", "name")
     cum = hist.withColumn("cum", F.sum("c").over(series.orderBy("gap"))) \
         .withColumn("n_gaps", F.sum("c").over(series))
     median = cum.filter(F.col("cum") >= F.ceil(F.col("n_gaps") / 2)).groupBy("topic", "name").agg(
         F.min("gap").alias("median_gap_s"), F.first("n_gaps").alias("n_gaps"))
-    last = secs.groupBy("topic", "name").agg(F.max("ts").alias("last_ts"))
+    last = v.groupBy("topic", "name").agg(F.max("ts").alias("last_ts"))
     end = v.select(F.max("ts")).scalar()
     out = median.filter(F.col("n_gaps") >= 2).join(last, ["topic", "name"]) \
         .withColumn("threshold_s", F.greatest(F.lit(10), F.lit(3) * F.col("median_gap_s")).cast("bigint"))
