@@ -7,10 +7,11 @@ hash-partitioned by key and sorted within each partition; an Arrow-batched
 fold on executors then streams through them keeping only the current key's
 ``quiet_until``. No key's candidates are gathered into one row or one list.
 
-Size of a key: the key is ``<tag>-<yyyy-MM-dd>``, so it holds at most one
-day of windows (8,640 at 10 s) for each topic that carries that tag name. A
-hot key is bounded by the rule configuration, not by the reading volume, and
-costs one task a sequential pass with constant memory. The exchange uses
+Size of a key: the key is ``<tag>-<yyyy-MM-dd>``, so it holds one day of
+windows (8,640 at 10 s) for each topic that carries that tag name. Keys are
+counted first; those above ``large_key_rows`` are split over many tasks and
+decided by :mod:`tagwatch.operators.throttle_parallel` (next-send links and
+pointer doubling), the rest by the fold. The fold's exchange is a
 repartition by column, so adaptive execution may merge small partitions but
 never splits a key across tasks.
 """
@@ -46,17 +47,40 @@ def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=batch.schema.names + ["sent"])
 
 
+# Keys with more candidates than this go to the parallel path.
+LARGE_KEY_ROWS = 5_000_000
+
+
 def throttle(candidates: DataFrame, key: str, ts: str, period_ms: str,
-             order: list, num_partitions: int | None = None) -> DataFrame:
+             order: list[str], num_partitions: int | None = None,
+             large_key_rows: int = LARGE_KEY_ROWS) -> DataFrame:
     """Flag each candidate with ``sent``.
 
-    ``order`` lists the tie-breakers after ``ts`` (columns or sort
-    expressions). A candidate is sent when its ts is at or after the last sent
-    ts of its key plus that sent candidate's period; suppressed candidates
-    never extend the wait, and a period of zero or less suppresses nothing.
+    ``order`` names the two tie-breakers after ``ts``: a text column sorted
+    nulls first, then a number. A candidate is sent when its ts is at or
+    after the last sent ts of its key plus that sent candidate's period;
+    suppressed candidates never extend the wait, and a period of zero or less
+    suppresses nothing. Keys with more than ``large_key_rows`` candidates are
+    decided by :mod:`tagwatch.operators.throttle_parallel` instead of one
+    task's fold.
     """
     df = candidates.withColumn("_tk", F.col(key)).withColumn("_tts", F.col(ts)) \
         .withColumn("_tp", F.col(period_ms))
+    large = df.groupBy("_tk").count().filter(F.col("count") > F.lit(int(large_key_rows))) \
+        .select("_tk")
+    if large.limit(1).count() == 0:
+        return _fold_keys(df, order, num_partitions)
+    from tagwatch.operators.joins import broadcast_if_small
+    from tagwatch.operators.throttle_parallel import throttle_large_keys
+    large = broadcast_if_small(large)
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    small_part = _fold_keys(df.join(large, "_tk", "left_anti"), order, num_partitions)
+    large_part = throttle_large_keys(df.join(large, "_tk", "left_semi"), order, parts) \
+        .drop("_tk", "_tts", "_tp")
+    return small_part.unionByName(large_part)
+
+
+def _fold_keys(df: DataFrame, order: list[str], num_partitions: int | None) -> DataFrame:
     df = (df.repartition(num_partitions, "_tk") if num_partitions else df.repartition("_tk")) \
         .sortWithinPartitions("_tk", "_tts", *order)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)

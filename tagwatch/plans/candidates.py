@@ -32,7 +32,7 @@ def flagged(spark: SparkSession, base: str) -> DataFrame:
     """Usable candidates flagged ``sent`` by the throttle, per payload key,
     ordered by ts, topic (nulls first), log_offset."""
     return throttle(usable(spark, base), "key", "ts", "period_ms",
-                    [F.asc_nulls_first("topic"), "log_offset"])
+                    ["topic", "log_offset"])
 
 
 def throttle_alerts(spark: SparkSession, base: str) -> DataFrame:

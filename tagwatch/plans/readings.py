@@ -104,7 +104,7 @@ def missing_tag_alerts_from_readings(spark: SparkSession, base: str,
     """Missing tags under the rules in force, alerted and throttled per key;
     the sent alerts are written as a table."""
     a = _alerts(spark, base, size_seconds, None)
-    sent = throttle(a, "key", "ts", "period_ms", [F.asc_nulls_first("topic"), "tag_pos"]) \
+    sent = throttle(a, "key", "ts", "period_ms", ["topic", "tag_pos"]) \
         .filter("sent").select(*ALERT_COLUMNS)
     out = output_dir(spark, "alerts_from_readings", out_dir)
     return write_table(sent, f"{out}/sent_alerts")

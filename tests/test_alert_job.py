@@ -45,7 +45,7 @@ def test_missing_rows_and_sent_alerts(spark):
     missing = sorted((r["topic"], (r["window_start"] - T0).seconds, r["tag"]) for r in alerts.collect())
     assert missing == [("A", 10, "t2"), ("A", 20, "t2"), ("A", 30, "t2"), ("A", 40, "t2"),
                        ("A", 60, "t1"), ("B", 20, "t2")]
-    sent = throttle(alerts, "key", "ts", "period_ms", [F.asc_nulls_first("topic"), "tag_pos"]) \
+    sent = throttle(alerts, "key", "ts", "period_ms", ["topic", "tag_pos"]) \
         .filter("sent").collect()
     assert sorted((r["topic"], r["tag"], r["ts"]) for r in sent) == [
         ("A", "t1", 1704067270000), ("A", "t2", 1704067220000), ("A", "t2", 1704067250000)]
@@ -79,7 +79,7 @@ def candidates(spark, rows):
 
 def sent_ts(spark, rows):
     c = candidates(spark, rows).filter("status = 'ok'")
-    out = throttle(c, "key", "ts", "period_ms", [F.asc_nulls_first("topic"), "log_offset"])
+    out = throttle(c, "key", "ts", "period_ms", ["topic", "log_offset"])
     return sorted(r["ts"] for r in out.filter("sent").collect())
 
 

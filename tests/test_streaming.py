@@ -66,7 +66,7 @@ def test_throttle_stream_equals_batch_across_a_restart(spark, tmp_path):
     streamed = sorted(r["log_offset"] for r in spark.read.parquet(out).collect())
     batch = parse_alert_payloads(spark.createDataFrame(rows, CANDS)).filter("status = 'ok'")
     expected = sorted(r["log_offset"] for r in throttle(
-        batch, "key", "ts", "period_ms", [F.asc_nulls_first("topic"), "log_offset"]).filter("sent").collect())
+        batch, "key", "ts", "period_ms", ["topic", "log_offset"]).filter("sent").collect())
     assert streamed == expected
 
 

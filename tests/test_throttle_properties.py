@@ -35,11 +35,14 @@ def walk(rows):
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(candidate, min_size=1, max_size=40))
-def test_throttle_matches_walk(spark, cands):
+@given(st.lists(candidate, min_size=1, max_size=40), st.sampled_from([None, 0, 5]))
+def test_throttle_matches_walk(spark, cands, large_key_rows):
     rows = [(i, k, ts, topic, p) for i, (k, ts, topic, p) in enumerate(cands)]
     df = spark.createDataFrame(rows, "log_offset bigint, key string, ts bigint, topic string, period_ms bigint")
-    got = throttle(df, "key", "ts", "period_ms", [F.asc_nulls_first("topic"), "log_offset"])
+    # None keeps every key on the sorted fold; 0 and 5 send all or the
+    # larger keys through the parallel path, split over several partitions.
+    limit = {} if large_key_rows is None else {"large_key_rows": large_key_rows, "num_partitions": 3}
+    got = throttle(df, "key", "ts", "period_ms", ["topic", "log_offset"], **limit)
     flagged = {r["log_offset"]: r["sent"] for r in got.collect()}
     assert len(flagged) == len(rows)
     assert {o for o, s in flagged.items() if s} == walk(rows)
@@ -62,3 +65,25 @@ def test_rules_as_of_fixture(spark):
     ends = {(r["topic"], (r["end"] - t0).seconds): r["tag_name"] for r in got}
     assert ends == {("A", 10): "t1", ("A", 20): "t2", ("A", 30): "t3", ("A", 40): "t3",
                     ("A", 50): "t3", ("B", 40): "t3"}
+
+
+def test_parallel_path_on_a_hot_key(spark):
+    rows = []
+    for i in range(600):
+        topic = [None, "A", "B"][i % 3]
+        rows.append((i, "hot", (i // 3) * 10, topic, [25, 10, 0, 40][i % 4]))
+    df = spark.createDataFrame(rows, "log_offset bigint, key string, ts bigint, topic string, period_ms bigint")
+    got = throttle(df, "key", "ts", "period_ms", ["topic", "log_offset"],
+                   num_partitions=6, large_key_rows=100)
+    assert {r["log_offset"] for r in got.filter("sent").collect()} == walk(rows)
+
+
+def test_parallel_path_on_logged_candidates(spark, data_root):
+    from tagwatch.operators.alerts import parse_alert_payloads
+    from tagwatch.sources.tables import read_table
+    ok = parse_alert_payloads(read_table(spark, f"{data_root}/sf0.01", "alert_candidates")) \
+        .filter("status = 'ok'")
+    fold = throttle(ok, "key", "ts", "period_ms", ["topic", "log_offset"])
+    par = throttle(ok, "key", "ts", "period_ms", ["topic", "log_offset"], large_key_rows=0)
+    pick = ["log_offset", "sent"]
+    assert sorted(fold.select(*pick).collect()) == sorted(par.select(*pick).collect())
