@@ -59,3 +59,26 @@ def rules_as_of(presence: DataFrame, versions: DataFrame) -> DataFrame:
     w = Window.partitionBy("topic", "window").orderBy(F.col("seq").desc())
     return joined.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1) \
         .drop("_rank", "valid_from", "valid_to")
+
+
+def version_first_use(presence: DataFrame, versions: DataFrame) -> DataFrame:
+    """For every rule version, the first window checked under it and how long
+    after its capture that window closed.
+
+    Each presence row is paired with the version in force at its end (as in
+    ``rules_as_of``); a partial aggregate per (topic, seq) then reduces the
+    checked windows to one row per version before the only small exchange.
+    Versions no window used keep ``windows_checked = 0`` and null times; a
+    snapshot version (null ``valid_from``) has no capture time and so no lag.
+    The final join pairs two tables the size of the change log; adaptive
+    execution broadcasts it at run time when it is small.
+    """
+    used = rules_as_of(presence, versions).groupBy("topic", "seq").agg(
+        F.min(F.col("window.end")).alias("first_window_end"),
+        F.count(F.lit(1)).alias("windows_checked"))
+    v = versions.select(F.col("tag_topic").alias("topic"), "seq", F.col("id").alias("rule_id"),
+                        F.col("valid_from").alias("captured_ms"), "valid_to")
+    return v.join(used, ["topic", "seq"], "left").select(
+        "topic", "seq", "rule_id", "captured_ms", "valid_to", "first_window_end",
+        (F.unix_millis(F.col("first_window_end")) - F.col("captured_ms")).alias("lag_ms"),
+        F.coalesce(F.col("windows_checked"), F.lit(0)).cast("bigint").alias("windows_checked"))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tagwatch.functions.rules import period_ms, tag_items
 from tagwatch.operators import changelog as C
 from tagwatch.operators import readings as R
+from tagwatch.operators.detect import version_first_use
+from tagwatch.operators.presence import presence
 from tagwatch.operators.rules import rule_periods
 
 RAW = "topic string, name string, time string, value string, log_offset bigint, pos int, arrival_ts timestamp"
@@ -116,6 +118,29 @@ def test_rule_versions(spark):
                    ("A", 3, base + 30000, None), ("B", 4, base + 40000, base + 50000)]
 
 
+def test_rule_lag_from_capture_to_first_window(spark):
+    rows = [
+        ("A", "x", "20240101000005", "1", 0, 0, None),
+        ("A", "x", "20240101000015", "1", 1, 0, None),
+        ("A", "y", "20240101000045", "1", 2, 0, None),
+        ("A", "y", "20240101000045", "1", 2, 0, None),  # redelivered copy
+        ("A", "x", "20240101000055", "true", 3, 0, None),
+        ("B", "x", "20240101000045", "oops", 4, 0, None),  # bad value: no presence
+    ]
+    p = presence(R.valid_readings(spark.createDataFrame(rows, RAW)))
+    lag = version_first_use(p, C.rule_versions(log_df(spark, LOG)))
+    got = {r["seq"]: (r["end_ms"], r["lag_ms"], r["windows_checked"]) for r in lag.select(
+        "seq", F.unix_millis("first_window_end").alias("end_ms"), "lag_ms",
+        "windows_checked").collect()}
+    base = 1704067200000
+    assert got == {
+        1: (base + 10000, None, 1),       # snapshot version: no capture time
+        2: (base + 20000, 0, 1),          # window ending at its capture already uses it
+        3: (base + 50000, 20000, 2),
+        4: (None, None, 0),               # topic B never reported validly
+    }
+
+
 def test_change_tap_types_and_old_values(spark):
     rows = {r["seq"]: r for r in C.rule_change_tap(log_df(spark, LOG)).collect()}
     assert [rows[i]["type"] for i in range(1, 6)] == ["insert", "update", "insert", "update", "delete"]
