@@ -71,7 +71,11 @@ def silent_topics(spark: SparkSession, base: str,
 
 
 def _checked_index(spark: SparkSession, base: str, size_seconds: int) -> DataFrame:
-    """Checked windows of ruled topics numbered in time order per topic."""
+    """Checked windows of ruled topics numbered in time order per topic.
+
+    The numbering window holds one topic's distinct occupied windows, at most
+    the covered time span divided by the window size (about 3.2 million per
+    topic-year at 10 s), however many readings the topic carries."""
     ruled = broadcast_if_small(_rule_items(spark, base).select("topic"))
     occ = _occupied_windows(spark, base, size_seconds).join(ruled, "topic")
     return occ.withColumn("idx", F.row_number().over(
