@@ -116,14 +116,15 @@ def benchmark_matcher(benchmark: DataFrame, id_col: str = "item_id", text_col: s
         build = lru_cache(maxsize=1)(lambda block: Windows(shared.value[block], window))
         for batch in batches:
             texts = batch.cast(pa.binary()).to_pylist()
-            words = [words_of(t) for t in texts]
-            hits, items = [bytearray(len(w)) for w in words], [set() for _ in words]
+            hits, items = [bytearray() for _ in texts], [set() for _ in texts]
             for block in range(len(shared.value)):
                 windows = build(block)
-                for args in zip(words, hits, items):
-                    windows.scan(*args)
+                for i, text in enumerate(texts):
+                    words = words_of(text)
+                    hits[i] = hits[i] or bytearray(len(words))
+                    windows.scan(words, hits[i], items[i])
             yield pa.StructArray.from_arrays(
-                [pa.array(map(len, words), pa.int64()),
+                [pa.array(map(len, hits), pa.int64()),
                  pa.array([sum(h) for h in hits], pa.int64()),
                  pa.array([sorted(i) for i in items], pa.list_(pa.string())),
                  pa.array([hit_spans(t, h) if any(h) else [] for t, h in zip(texts, hits)], SPANS)],

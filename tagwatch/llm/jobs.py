@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwatch.llm import decontaminate, exact_dedup, sharding
+from tagwatch.llm import bpe, decontaminate, exact_dedup, language_model, sharding, simhash
+from tagwatch.llm.common import hash_remainder, pick
 
 SHARDS = 16
 
@@ -37,3 +38,32 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     groups = exact_dedup.duplicate_groups(_table(spark, folder, "documents"))
     return groups.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept",
                          F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint and the group of near copies it belongs to."""
+    groups = simhash.near_duplicate_groups(_table(spark, folder, "documents"))
+    return groups.select(F.col("id").alias("doc_id"),
+                         F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of all documents, with digests of the ids and of the text that
+    they decode to, to compare runs and tokenizer versions."""
+    return digest_tokens(_table(spark, folder, "documents"))
+
+
+def digest_tokens(docs: DataFrame) -> DataFrame:
+    encode, decode = bpe.encoder(), bpe.decoder()
+    coded = pick(docs, doc_id="doc_id", text="text").select("doc_id", encode("text").alias("ids"))
+    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(decode("ids").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of all documents under a model that leaves out a seventh."""
+    scored = language_model.score_texts(_table(spark, folder, "documents"),
+                                        hash_remainder("id", 7) == 2)
+    return scored.withColumnRenamed("id", "doc_id")
