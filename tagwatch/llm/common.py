@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagwatch.session import run_dir
@@ -47,3 +47,11 @@ def hash_remainder(id_column: str | Column, parts: int) -> Column:
     text = F.coalesce((F.col(id_column) if isinstance(id_column, str) else id_column)
                       .cast("string"), F.lit(""))
     return F.crc32(text.cast("binary")) % parts
+
+
+def labelled_sample(labels: DataFrame, per_label: int) -> DataFrame:
+    """At most ``per_label`` rows of each ``label`` in a table of ``id`` and ``label``,
+    the same ones on every run. Null labels are left out."""
+    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+    return (labels.where("label is not null").withColumn("place", F.row_number().over(order))
+            .where(F.col("place") <= per_label).drop("place"))
