@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,3 +57,17 @@ def labelled_sample(labels: DataFrame, per_label: int) -> DataFrame:
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
     return (labels.where("label is not null").withColumn("place", F.row_number().over(order))
             .where(F.col("place") <= per_label).drop("place"))
+
+
+def slices(texts: list[bytes | None], size: int) -> Iterator[list[bytes | None]]:
+    """Part a list of texts into runs of about ``size`` bytes, so that work on a run
+    has bounded memory. A longer text is a run of its own."""
+    run, held = [], 0
+    for text in texts:
+        if run and held + len(text or b"") > size:
+            yield run
+            run, held = [], 0
+        run.append(text)
+        held += len(text or b"")
+    if run:
+        yield run

@@ -13,7 +13,8 @@ the full table of counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tagwatch.llm.common import pick, stored
+from tagwatch.llm.common import pick, slices, stored
 
 # Word pairs seen less often are left to the smoothing; single words all count.
 MIN_PAIR_COUNT = 2
@@ -37,34 +38,43 @@ BITS_PER_ENTRY, PROBES = 10, 5
 MAX_SEGMENTS = 2048  # 256 MB
 END = b" "  # the token that ends each text; no word is equal to it
 KNOWN_WORDS = 400_000
+SLICE_BYTES = 2_000_000  # of text scored at once
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
 
 
 class Tokens:
-    """Numbers the words of texts, with a 64-bit hash for each number."""
+    """Numbers the words of texts. ``hashes`` has a 64-bit hash for each number, and
+    ``facts`` what ``describe`` tells of those hashes."""
 
-    def __init__(self):
-        self.numbers: dict[bytes, int] = {}
-        self.hashes = np.empty(0, np.uint64)
+    def __init__(self, describe: Callable[[np.ndarray], np.ndarray] = lambda hashes: hashes):
+        self.describe = describe
+        self.numbers = _Numbers({END: 0})
+        self.hashes = np.array([word_hash(END)], np.uint64)
+        self.facts = describe(self.hashes)
 
     def __call__(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token numbers of all texts, end to end, and how many each text has."""
         if len(self.numbers) > KNOWN_WORDS:
-            self.__init__()
-        numbers = self.numbers
-        found = []
-        for text in texts:
-            words = [*(text or b"").lower().split(), END]
-            for word in set(words).difference(numbers):
-                numbers[word] = len(numbers)
-            found.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-        new = list(numbers)[len(self.hashes):]
-        self.hashes = np.append(self.hashes, np.fromiter(map(xxh64_intdigest, new), np.uint64))
+            self.__init__(self.describe)
+        found = [np.fromiter(map(self.numbers.__getitem__, [*(text or b"").lower().split(), END]),
+                             np.int64) for text in texts]
+        new = islice(self.numbers, len(self.hashes), None)
+        if len(hashes := np.fromiter(map(word_hash, new), np.uint64)):
+            self.hashes = np.append(self.hashes, hashes)
+            self.facts = np.append(self.facts, self.describe(hashes), axis=-1)
         return np.concatenate(found), np.array([len(f) for f in found])
 
     def before(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The token before each one; a text's first follows an end."""
         previous = np.roll(tokens, 1)
-        previous[np.cumsum(lengths) - lengths] = self.numbers[END]
+        previous[np.cumsum(lengths) - lengths] = 0
         return previous
 
 
@@ -75,8 +85,13 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(31))
 
 
+# The lowest bit of a hash tells single words (0) from pairs (1).
+def word_hash(word: bytes) -> int:
+    return xxh64_intdigest(word) & ~1
+
+
 def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(mix(first + np.uint64(1)) + second)
+    return mix(mix(first) + second) | np.uint64(1)
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,26 +104,32 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         pairs, pair_counts = np.unique(tokens.before(found, lengths) << 32 | found,
                                        return_counts=True)
         pairs = pair_hash(tokens.hashes[pairs >> 32], tokens.hashes[pairs & 0xFFFFFFFF])
-        for size, hashes, n in ((1, tokens.hashes[words], counts), (2, pairs, pair_counts)):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(n), size, np.int8)), pa.array(hashes.view(np.int64)),
-                 pa.array(n)], ["size", "hash", "n"])
+        for hashes, n in ((tokens.hashes[words], counts), (pairs, pair_counts)):
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)],
+                                             ["hash", "n"])
+
+
+def is_word(hashed: str) -> Column:
+    return F.col(hashed).bitwiseAND(F.lit(1)) == 0
 
 
 def ngram_counts(texts: DataFrame) -> DataFrame:
-    """``size`` (1 or 2 words), ``hash`` and count ``n`` of the n-grams in the only
-    column of ``texts``: all words, and pairs from ``MIN_PAIR_COUNT`` on."""
-    return (texts.mapInArrow(_count_batches, "size tinyint, hash long, n long")
-            .groupBy("size", "hash").agg(F.sum("n").alias("n"))
-            .where((F.col("size") == 1) | (F.col("n") >= MIN_PAIR_COUNT)))
+    """``hash`` and count ``n`` of the n-grams in the only column of ``texts``: all
+    words, and pairs from ``MIN_PAIR_COUNT`` on."""
+    return (texts.mapInArrow(_count_batches, "hash long, n long")
+            .groupBy("hash").agg(F.sum("n").alias("n"))
+            .where(is_word("hash") | (F.col("n") >= MIN_PAIR_COUNT)))
 
 
-def bit_places(hashes: np.ndarray, level: int | np.ndarray) -> Iterator[np.ndarray]:
-    """The places, within a segment, of the bits of each n-gram at a level."""
-    place = mix(hashes + np.asarray(level).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    step = (place >> np.uint64(32)) | np.uint64(1)
-    for probe in range(PROBES):
-        yield (place + np.uint64(probe) * step) & np.uint64(SEGMENT_BITS - 1)
+def segment_of(hashes: np.ndarray, segments: int) -> np.ndarray:
+    return (hashes >> np.uint64(1)).astype(np.int64) % segments
+
+
+def first_probe(hashes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the bits of each n-gram at a level lie within its segment: at the first
+    number, modulo ``SEGMENT_BITS``, and then at steps of the second."""
+    place = mix(hashes + np.uint64(level))
+    return place, (place >> np.uint64(32)) | np.uint64(1)
 
 
 def filter_segments(counts: DataFrame, segments: int) -> np.ndarray:
@@ -124,15 +145,16 @@ def filter_segments(counts: DataFrame, segments: int) -> np.ndarray:
                 filled = bits.setdefault(s, np.zeros(SEGMENT_BITS, bool))
                 for level in range(1, top[segment == s].max() + 1):
                     held = hashes[(segment == s) & (top >= level)].view(np.uint64)
-                    for places in bit_places(held, level):
-                        filled[places] = True
+                    place, step = first_probe(held, level)
+                    for probe in range(PROBES):
+                        filled[(place + np.uint64(probe) * step) & np.uint64(SEGMENT_BITS - 1)] = True
         for s, filled in bits.items():
             yield pa.RecordBatch.from_arrays(
                 [pa.array([s]), pa.array([np.packbits(filled, bitorder="little").tobytes()])],
                 ["segment", "bits"])
 
     whole = np.zeros((segments, SEGMENT_BITS // 8), np.uint8)
-    dealt = counts.select(F.pmod("hash", F.lit(segments)).cast("long").alias("segment"), "hash", "n")
+    dealt = counts.select((F.shiftrightunsigned("hash", 1) % segments).alias("segment"), "hash", "n")
     for row in (dealt.repartition("segment")
                 .mapInArrow(fill, "segment long, bits binary").collect()):
         whole[row.segment] = np.frombuffer(row.bits, np.uint8)
@@ -151,16 +173,17 @@ class Model(NamedTuple):
     def level(self, hashes: np.ndarray) -> np.ndarray:
         """The level of each n-gram, found by probing; 0 if it isn't held."""
         found = np.zeros(len(hashes), np.int64)
-        segment = np.mod(hashes.view(np.int64), len(self.bits))
-        left = np.arange(len(hashes))
-        level = 0
+        segment = segment_of(hashes, len(self.bits))
+        left, level = np.arange(len(hashes)), 0
         while len(left):
             level += 1
-            for place in bit_places(hashes[left], level):
-                byte = self.bits[segment[left], (place >> np.uint64(3)).astype(np.int64)]
-                found[left] += (byte >> (place & np.uint64(7)).astype(np.uint8)) & 1
-            left = left[found[left] == PROBES * level]
-        return found // PROBES
+            place, step = first_probe(hashes[left], level)
+            for _ in range(PROBES):
+                byte = self.bits[segment[left], (place >> np.uint64(3)) & np.uint64(SEGMENT_BITS // 8 - 1)]
+                held = (byte >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                left, place, step = left[held], place[held] + step[held], step[held]
+            found[left] = level
+        return found
 
     def estimate(self, hashes: np.ndarray) -> np.ndarray:
         """Counts by the filter: the geometric middle of each one's level."""
@@ -175,12 +198,19 @@ class Model(NamedTuple):
         return np.where(self.words[place] == hashes, self.counts[place], 0)
 
 
+    def word_counts(self, hashes: np.ndarray) -> np.ndarray:
+        """Two rows: the exact counts of frequent words, and those counts or else the
+        filter's."""
+        exact = self.frequent(hashes)
+        return np.array([exact, np.where(exact > 0, exact, self.estimate(hashes))])
+
+
 def train(texts: DataFrame, frequent_words: int = FREQUENT_WORDS) -> tuple[Model, DataFrame]:
     """The model of the texts in the only column of ``texts``, and the counts of
     all their words (``hash``, ``n``). Null texts are empty; each text also counts
     one end."""
     counts = stored(ngram_counts(texts), "ngrams")
-    words = counts.where("size = 1").select("hash", "n")
+    words = counts.where(is_word("hash"))
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     entries = counts.agg(F.sum(F.floor(F.log2("n")) + 1)).first()[0] or 0
     segments = min(MAX_SEGMENTS, 1 + entries * BITS_PER_ENTRY // SEGMENT_BITS)
@@ -191,31 +221,34 @@ def train(texts: DataFrame, frequent_words: int = FREQUENT_WORDS) -> tuple[Model
                  tokens, distinct), words
 
 
+def _score(model: Model, tokens: Tokens, texts: list[bytes | None]) -> pa.StructArray:
+    everything = model.tokens + model.distinct + 1
+    found, lengths = tokens(texts)
+    before, (exact, count) = tokens.before(found, lengths), tokens.facts
+    pairs = model.estimate(pair_hash(tokens.hashes[before], tokens.hashes[found]))
+    single = np.log10((exact + 1) / everything)[found]
+    both = np.log10((pairs + PRIOR * (count[found] + 1) / everything) / (count[before] + PRIOR))
+    known = exact[found] > 0
+    starts = np.cumsum(lengths) - lengths
+    rare = np.add.reduceat(~known, starts, dtype=np.int64)
+    return pa.StructArray.from_arrays(
+        [pa.array(lengths), pa.array(lengths - rare),
+         pa.array(np.add.reduceat(np.where(known, single, 0.0), starts)),
+         pa.array(np.add.reduceat(both, starts)),
+         pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rare)), pa.int32()),
+                                  pa.array(tokens.hashes[found[~known]].view(np.int64)))],
+        ["n_tokens", "n_known", "base", "score", "rare"])
+
+
 def _scorer(shared: Broadcast):
     @F.arrow_udf("n_tokens long, n_known long, base double, score double, rare array<long>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model, tokens = Model(*shared.value), Tokens()
-        everything = model.tokens + model.distinct + 1
+        model = Model(*shared.value)
+        tokens = Tokens(model.word_counts)
         for batch in batches:
-            found, lengths = tokens(batch.cast(pa.binary()).to_pylist())
-            exact = model.frequent(tokens.hashes)
-            count = np.where(exact > 0, exact, model.estimate(tokens.hashes))
-            before = tokens.before(found, lengths)
-            pairs = model.estimate(pair_hash(tokens.hashes[before], tokens.hashes[found]))
-            single = np.log10((exact + 1) / everything)[found]
-            both = np.log10((pairs + PRIOR * (count[found] + 1) / everything)
-                            / (count[before] + PRIOR))
-            known = exact[found] > 0
-            starts = np.cumsum(lengths) - lengths
-            rare = np.add.reduceat(~known, starts, dtype=np.int64)
-            yield pa.StructArray.from_arrays(
-                [pa.array(lengths), pa.array(lengths - rare),
-                 pa.array(np.add.reduceat(np.where(known, single, 0.0), starts)),
-                 pa.array(np.add.reduceat(both, starts)),
-                 pa.ListArray.from_arrays(
-                     pa.array(np.append(0, np.cumsum(rare)), pa.int32()),
-                     pa.array(tokens.hashes[found[~known]].view(np.int64)))],
-                ["n_tokens", "n_known", "base", "score", "rare"])
+            texts = batch.cast(pa.binary()).to_pylist()
+            parts = [_score(model, tokens, part) for part in slices(texts, SLICE_BYTES)]
+            yield pa.concat_arrays(parts or [_score(model, tokens, [None])[:0]])
 
     return score
 

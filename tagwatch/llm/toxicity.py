@@ -28,7 +28,7 @@ TOXIC_WORDS, ORDINARY_WORDS = 2000, 5000
 # A toxic word is in this share of the toxic texts, in this many at least, and so many
 # times as common there as in ordinary texts.
 LEAST_SHARE, LEAST_TEXTS, LEAST_ODDS = 0.01, 3, 8
-MARK = b" .,;:!? "  # distinct characters, so that a mark is not shortened by itself
+MARK = b" .,;:"  # distinct characters, so that a mark is not shortened by itself
 LEAST_GAIN = 2  # bytes
 TOXIC_SCORE = 0.7  # the score at the threshold
 KNOWN_WORDS = 500_000
