@@ -124,9 +124,13 @@ LABELLED = np.array([
     (9, 0.0, 1, 1.0, 60, 0.0, 1, 1), (60, 0.0, 9, 0.0, 45, 0.1, 1, 1), (2, 0.0, 80, 0.0, 50, 0.0, 1, 1),
     (1, 0.0, 40, 0.0, 12, 0.0, 1, 1), (30, 0.4, 55, 0.0, 20, 0.0, 1, 1), (120, 0.0, 2, 0.0, 0, 0.0, 1, 1),
     (6, 0.0, 5, 0.0, 7, 0.0, 1, 1), (3, 1.0, 40, 0.0, 60, 0.0, 1, 1), (14, 0.0, 0, 0.0, 0, 0.0, 1, 1),
+    (3, 0.0, 2, 0.0, 1, 0.0, 1, 1), (1, 0.0, 9, 0.0, 0, 0.0, 1, 1), (2, 0.0, 1, 1.0, 2, 0.0, 1, 1),
+    (4, 0.0, 3, 0.0, 4, 0.0, 1, 1), (1, 0.0, 1, 0.0, 1, 0.0, 1, 1), (5, 1.0, 2, 0.0, 3, 0.0, 1, 1),
+    (2, 1.0, 3, 1.0, 2, 1.0, 1, 1), (6, 0.0, 1, 1.0, 5, 0.0, 1, 1), (2, 0.0, 0, 0.0, 0, 0.0, 1, 1),
     # menus, adverts, notices, forms and footers by their markup, of any length
     (1, 1.0, 1, 1.0, 1, 1.0, -1, 0), (8, 0.0, 1, 1.0, 12, 0.0, -1, 0), (40, 0.0, 6, 0.0, 30, 0.0, -1, 0),
     (15, 0.1, 90, 0.0, 0, 0.0, -1, 0), (70, 0.0, 60, 0.0, 80, 0.0, -1, 0), (3, 0.0, 20, 0.0, 1, 1.0, -1, 0),
+    (24, 0.0, 2, 1.0, 26, 0.0, -1, 0), (50, 0.0, 30, 0.0, 2, 0.0, -1, 0), (35, 0.0, 40, 0.0, 45, 0.0, -1, 0),
     # reader comments
     (25, 0.0, 4, 0.0, 5, 0.0, -2, 0), (60, 0.0, 30, 0.0, 45, 0.0, -2, 0), (4, 0.5, 30, 0.0, 25, 0.0, -2, 0),
     # pages without telling markup: links, then long text, then short text by neighbours
@@ -135,7 +139,8 @@ LABELLED = np.array([
     (5, 0.6, 40, 0.0, 3, 1.0, 0, 0), (20, 0.7, 50, 0.0, 2, 1.0, 0, 0), (45, 0.0, 2, 1.0, 50, 0.0, 0, 1),
     (60, 0.1, 40, 0.0, 30, 0.0, 0, 1), (25, 0.0, 8, 0.0, 2, 1.0, 0, 1), (90, 0.2, 60, 0.0, 4, 0.0, 0, 1),
     (18, 0.0, 30, 0.0, 45, 0.0, 0, 1), (7, 0.0, 2, 1.0, 45, 0.0, 0, 1), (4, 0.0, 50, 0.0, 60, 0.0, 0, 1),
-    (6, 0.0, 35, 0.0, 40, 0.0, 0, 1), (5, 0.0, 40, 0.0, 3, 0.0, 0, 0), (4, 0.0, 5, 0.0, 2, 1.0, 0, 0),
+    (6, 0.0, 35, 0.0, 40, 0.0, 0, 1), (24, 0.0, 1, 1.0, 25, 0.0, 0, 1), (28, 0.0, 3, 1.0, 24, 0.0, 0, 1),
+    (26, 0.0, 24, 0.0, 1, 1.0, 0, 1), (35, 0.0, 1, 1.0, 1, 1.0, 0, 1), (40, 0.1, 5, 0.0, 3, 0.0, 0, 1), (5, 0.0, 40, 0.0, 3, 0.0, 0, 0), (4, 0.0, 5, 0.0, 2, 1.0, 0, 0),
     (3, 0.0, 2, 1.0, 4, 0.0, 0, 0), (6, 0.0, 60, 0.0, 0, 0.0, 0, 0), (2, 0.0, 3, 0.0, 2, 0.0, 0, 0),
 ])
 

@@ -50,16 +50,19 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
 
 
 def _shrink(groups: DataFrame) -> DataFrame:
-    """Add ``weight`` and ``share`` of the posterior to groups of ``n`` outcomes, ``bad``
-    of them bad, whose prior has the mean ``prior``."""
+    """Add the posterior of groups of ``n`` outcomes, ``bad`` of them bad: ``total``, its
+    weight in outcomes, and ``total_bad``. ``outer`` and ``outer_bad`` are those of
+    what a group is part of; its own outcomes are taken off, so as not to count twice."""
+    prior = (F.col("outer_bad") - F.col("bad")) / (F.col("outer") - F.col("n"))
+    groups = groups.withColumn("prior", prior)
     spread = F.col("prior") * (1 - F.col("prior"))
     excess = F.pow(F.col("bad") - F.col("n") * F.col("prior"), 2) - F.col("n") * spread
     # How alike outcomes of one group are: 0 if groups don't differ, 1 if they are uniform.
     alike = groups.agg(F.try_divide(F.sum(excess), F.sum(F.col("n") * (F.col("n") - 1) * spread))).first()[0]
-    strength = 1 / min(max(alike if alike is not None else 0.5, 0.01), 0.99) - 1
-    weight = F.col("n") + strength
-    return groups.select("*", weight.alias("weight"),
-                         ((F.col("bad") + strength * F.col("prior")) / weight).alias("share"))
+    # The prior weighs one outcome at least, so a single bad page blocks no host.
+    strength = 1 / min(max(alike if alike is not None else 0.5, 0.01), 0.5) - 1
+    return groups.drop("outer", "outer_bad").withColumns({
+        "total": F.col("n") + strength, "total_bad": F.col("bad") + strength * F.col("prior")})
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
@@ -78,15 +81,16 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     total = hosts.agg(F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"),
                       F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     sums = [F.sum("bad").alias("bad"), F.sum("n").alias("n")]
-    suffixes = _shrink(hosts.groupBy("suffix").agg(*sums)
-                       .withColumn("prior", F.lit((total.bad + 1) / (total.n + 2))))
+    outer = [F.col("total").alias("outer"), F.col("total_bad").alias("outer_bad")]
+    suffixes = _shrink(hosts.groupBy("suffix").agg(*sums).withColumns(
+        {"outer": F.lit(total.n + 2.0), "outer_bad": F.lit(total.bad + 1.0)}))
     domains = _shrink(hosts.groupBy("suffix", "domain").agg(*sums)
-                      .join(suffixes.select("suffix", F.col("share").alias("prior")), "suffix"))
-    shrunk = _shrink(hosts.join(domains.select("suffix", "domain", F.col("share").alias("prior")),
-                                ["suffix", "domain"]))
-    deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("weight") + 1))
-    return shrunk.select("host", F.col("share").alias("bad_share"),
-                         (F.col("share") - BOUND_DEVIATIONS * deviation).alias("at_least"))
+                      .join(suffixes.select("suffix", *outer), "suffix"))
+    shrunk = _shrink(hosts.join(domains.select("suffix", "domain", *outer), ["suffix", "domain"]))
+    share = F.col("total_bad") / F.col("total")
+    deviation = F.sqrt(share * (1 - share) / (F.col("total") + 1))
+    return shrunk.select("host", share.alias("bad_share"),
+                         (share - BOUND_DEVIATIONS * deviation).alias("at_least"))
 
 
 def judge_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], id_col: str = "page_id",
