@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted send period: signed integer and an optional unit, h, m or s.
-PERIOD_PATTERN = r"^([+-]?[0-9]+)([hms]?)$"
+PERIOD_PATTERN = r"^([+-]?[0-9]+)([hms]?)\z"
 
 _UNIT_MS = {"h": 3_600_000, "m": 60_000, "s": 1_000, "": 1_000}
 
@@ -31,6 +31,6 @@ def tag_items(tag_name: Column) -> Column:
     """
     return (
         F.when(tag_name.isNull(), F.lit(None))
-        .when(tag_name.rlike("^,+$"), F.array().cast("array<string>"))
-        .otherwise(F.split(F.regexp_replace(tag_name, ",+$", ""), ",", -1))
+        .when(tag_name.rlike(r"^,+\z"), F.array().cast("array<string>"))
+        .otherwise(F.split(F.regexp_replace(tag_name, r",+\z", ""), ",", -1))
     )

@@ -7,8 +7,8 @@ WIRE_FORMAT = "yyyyMMddHHmmss"
 TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DATE_FORMAT = "yyyy-MM-dd"
 
-_WIRE_SHAPE = r"^[0-9]{14}$"
-_TEXT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_WIRE_SHAPE = r"^[0-9]{14}\z"
+_TEXT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_wire_time(col: Column) -> Column:
@@ -29,18 +29,6 @@ def wire_time(ts: Column) -> Column:
     return F.date_format(ts, WIRE_FORMAT)
 
 
-def text_time(ts: Column) -> Column:
-    return F.date_format(ts, TEXT_FORMAT)
-
-
-def epoch_ms(ts: Column) -> Column:
-    return F.unix_millis(ts)
-
-
-def ms_to_ts(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
-
-
 def floor_second_ms(ms: Column) -> Column:
     """Epoch milliseconds truncated toward the earlier second, as a timestamp."""
     return F.timestamp_seconds(F.floor(ms / F.lit(1000)))

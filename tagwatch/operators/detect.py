@@ -7,7 +7,7 @@ a row-count check, and every step after the join is narrow.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagwatch.functions.rules import tag_items
@@ -48,17 +48,18 @@ def rules_as_of(presence: DataFrame, versions: DataFrame) -> DataFrame:
     """Pair each presence row with the version in force at its window end:
     ``valid_from <= end < valid_to`` in epoch ms (null bounds open); the
     largest seq wins when several qualify."""
-    v = versions.select(F.col("tag_topic").alias("topic"), "seq", F.col("id").alias("rule_id"),
-                        "tag_name", "send_period", "send_times", "valid_from", "valid_to")
+    bounds = versions.groupBy(F.col("tag_topic").alias("topic")).agg(
+        F.sort_array(F.collect_list(F.struct("seq", "valid_from", "valid_to")), asc=False).alias("_versions"))
+    rules = versions.select(F.col("tag_topic").alias("topic"), "seq", F.col("id").alias("rule_id"),
+                            "tag_name", "send_period", "send_times")
     end_ms = F.unix_millis(F.col("window.end"))
-    cond = ((F.col("valid_from").isNull() | (F.col("valid_from") <= end_ms))
-            & (F.col("valid_to").isNull() | (end_ms < F.col("valid_to"))))
-    joined = presence.join(broadcast_if_small(v), "topic").filter(cond)
-    # Partitioned by (topic, window) like the presence aggregation, so this
-    # ranking adds no shuffle.
-    w = Window.partitionBy("topic", "window").orderBy(F.col("seq").desc())
-    return joined.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1) \
-        .drop("_rank", "valid_from", "valid_to")
+    in_force = F.filter("_versions", lambda v: (
+        (v["valid_from"].isNull() | (v["valid_from"] <= end_ms))
+        & (v["valid_to"].isNull() | (end_ms < v["valid_to"]))))
+    # The version is picked inside the row, so a row is never multiplied.
+    picked = presence.join(broadcast_if_small(bounds), "topic") \
+        .withColumn("seq", F.get(in_force, F.lit(0))["seq"]).drop("_versions")
+    return picked.join(broadcast_if_small(rules), ["topic", "seq"])
 
 
 def version_first_use(presence: DataFrame, versions: DataFrame) -> DataFrame:

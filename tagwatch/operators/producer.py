@@ -34,12 +34,3 @@ def batch_by_arrival(rows: DataFrame, size_seconds: int = 1) -> DataFrame:
 def encode(batches: DataFrame) -> DataFrame:
     """Encode each batch's readings as one frame; adds ``value`` and ``n_bytes``."""
     return encode_batches(batches.select("topic", "window_start", "readings"))
-
-
-def readings_to_wire(readings: DataFrame) -> DataFrame:
-    """Render typed readings back as wire rows: the value as text (the
-    original spelling for booleans) and the time as ``yyyyMMddHHmmss``,
-    sub-second digits dropped."""
-    return readings.select(
-        "topic", "name", wire_time(F.col("ts")).alias("time"),
-        F.coalesce(F.col("str_value"), F.col("value").cast("string")).alias("value"))

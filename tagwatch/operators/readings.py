@@ -62,8 +62,3 @@ def reading_rejects(raw: DataFrame) -> DataFrame:
     return c.filter(F.col("status").isin("bad_time", "bad_value")).select(
         "topic", "log_offset", "pos", "name", "time", "value", "arrival_ts",
         F.col("status").alias("reason"))
-
-
-def presence_columns(raw: DataFrame) -> DataFrame:
-    """Valid readings reduced to what windowing needs (topic, name, ts)."""
-    return valid_readings(raw).select("topic", "name", "ts")

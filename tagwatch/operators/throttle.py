@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagwatch.session import run_dir, write_table
+
 
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current = object()
@@ -62,8 +64,10 @@ def throttle(candidates: DataFrame, key: str, ts: str, period_ms: str,
     suppressed candidates never extend the wait, and a period of zero or less
     suppresses nothing. Keys with more than ``large_key_rows`` candidates are
     decided by :mod:`tagwatch.operators.throttle_parallel` instead of one
-    task's fold.
+    task's fold. The candidates are written first, so that counting keys does
+    not compute them twice.
     """
+    candidates = write_table(candidates, run_dir(candidates.sparkSession, "throttle_candidates"))
     df = candidates.withColumn("_tk", F.col(key)).withColumn("_tts", F.col(ts)) \
         .withColumn("_tp", F.col(period_ms))
     large = df.groupBy("_tk").count().filter(F.col("count") > F.lit(int(large_key_rows))) \

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LOWEST = -(1 << 63)
+LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
 
 
 def _ordinals(df: DataFrame, sort_cols: list[str], parts: int) -> DataFrame:
@@ -80,7 +80,7 @@ def _next_links(cands: DataFrame, tie_cols: list[str], parts: int) -> DataFrame:
                         F.lit(None).cast("long").alias("pg"))
     probes = cands.select(
         F.col("_tk").alias("k"),
-        F.when(positive, F.col("_tts") + F.col("_tp")).otherwise(F.col("_tts")).alias("t"),
+        F.when(positive, F.coalesce(F.try_add("_tts", "_tp"), F.lit(HIGHEST))).otherwise(F.col("_tts")).alias("t"),
         F.when(positive, F.lit(None)).otherwise(F.col(t1)).cast("string").alias("c1"),
         F.when(positive, F.lit(LOWEST)).otherwise(F.col(t2)).cast("long").alias("c2"),
         F.when(positive, F.lit(0)).otherwise(F.lit(2)).alias("kind"),

@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagwatch.functions.rules import tag_items
 from tagwatch.operators import readings as R
+from tagwatch.operators.detect import missing_items
 from tagwatch.operators.joins import broadcast_if_small
 from tagwatch.operators.presence import DEFAULT_WINDOW_SECONDS, window_col
 from tagwatch.operators.rules import expand_items, rule_periods, rules_in_force
 from tagwatch.operators.sequences import consecutive_pairs
-from tagwatch.plans.common import (missing_with_rules, output_dir, readings, rules,
+from tagwatch.plans.common import (checked_windows, missing_with_rules, output_dir, readings, rules,
                                    valid_with_copies, window_presence)
+from tagwatch.session import run_dir, write_table
 
 READING_KEY = ["log_offset", "pos"]
 
@@ -70,31 +73,40 @@ def silent_topics(spark: SparkSession, base: str,
         F.timestamp_micros("next").alias("silence_end"), "n_windows")
 
 
-def _checked_index(spark: SparkSession, base: str, size_seconds: int) -> DataFrame:
-    """Checked windows of ruled topics numbered in time order per topic.
-
-    The numbering window holds one topic's distinct occupied windows, at most
-    the covered time span divided by the window size (about 3.2 million per
-    topic-year at 10 s), however many readings the topic carries."""
-    ruled = broadcast_if_small(_rule_items(spark, base).select("topic"))
-    occ = _occupied_windows(spark, base, size_seconds).join(ruled, "topic")
-    return occ.withColumn("idx", F.row_number().over(
-        Window.partitionBy("topic").orderBy("window_start")))
+def _numbered_windows(checked: DataFrame) -> DataFrame:
+    """Number each topic's checked windows in time order (``idx``): within a day,
+    plus the windows of earlier days, so no step sorts a whole topic."""
+    days = checked.groupBy("topic", "day").count()
+    earlier = Window.partitionBy("topic").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    starts = days.select("topic", "day", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
+    in_day = Window.partitionBy("topic", "day").orderBy("window_start")
+    return checked.withColumn("place", F.row_number().over(in_day)).join(starts, ["topic", "day"]) \
+        .withColumn("idx", F.col("start") + F.col("place")).drop("start", "place")
 
 
 def tag_outage_intervals(spark: SparkSession, base: str,
                          size_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
-    """Gaps and islands: missing rows of consecutive checked windows of one
-    (topic, tag_pos) share ``idx - row_number``."""
-    m = missing_with_rules(spark, base, size_seconds).select(
-        "topic", "tag_pos", "tag", "window_start", "window_end")
-    m = m.join(_checked_index(spark, base, size_seconds), ["topic", "window_start"])
-    w = Window.partitionBy("topic", "tag_pos").orderBy("window_start")
-    m = m.withColumn("run", F.col("idx") - F.row_number().over(w))
-    return m.groupBy("topic", "tag_pos", "run").agg(
+    """Runs of consecutive checked windows in which a tag stayed missing: found day
+    by day, then joined where one day's run continues the last one's."""
+    checked = checked_windows(spark, base, size_seconds).select(
+        "topic", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        F.to_date("window.start").alias("day"),
+        missing_items(tag_items(F.col("tag_name")), F.col("seen")).alias("missing"))
+    checked = write_table(checked, run_dir(spark, "checked_windows"))
+    missing = _numbered_windows(checked).select("topic", "day", "window_start", "window_end", "idx",
+                                                F.inline("missing"))
+    series = ["topic", "tag_pos"]
+    in_day = F.row_number().over(Window.partitionBy(*series, "day").orderBy("idx"))
+    runs = missing.withColumn("run", F.col("idx") - in_day).groupBy(*series, "day", "run").agg(
         F.first("tag").alias("tag"), F.min("window_start").alias("first_missing"),
-        F.max("window_end").alias("last_missing"), F.count(F.lit(1)).alias("n_windows")
-    ).drop("run")
+        F.max("window_end").alias("last_missing"), F.count(F.lit(1)).alias("n_windows"),
+        F.min("idx").alias("from"), F.max("idx").alias("to"))
+    order = Window.partitionBy(*series).orderBy("from")
+    fresh = F.coalesce(F.lag("to").over(order) + 1 != F.col("from"), F.lit(True))
+    return runs.withColumn("fresh", fresh.cast("int")).withColumn("run", F.sum("fresh").over(order)) \
+        .groupBy(*series, "run").agg(
+            F.first("tag").alias("tag"), F.min("first_missing").alias("first_missing"),
+            F.max("last_missing").alias("last_missing"), F.sum("n_windows").alias("n_windows")).drop("run")
 
 
 def tag_availability_daily(spark: SparkSession, base: str,

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwatch.operators.alerts import parse_alert_payloads as _parse, payload_json
 from tagwatch.operators.throttle import throttle
-from tagwatch.plans.common import output_dir, write_table
+from tagwatch.plans.common import output_dir
+from tagwatch.session import shared_dir, write_table
 from tagwatch.sinks.http import deliver
 from tagwatch.sinks.records import write_log
 from tagwatch.sources.tables import read_table
@@ -84,10 +87,15 @@ def write_alert_records(spark: SparkSession, base: str, out_dir: str | None = No
 def deliver_alerts(spark: SparkSession, base: str, endpoint: str | None = None,
                    out_dir: str | None = None, max_attempts: int = 3) -> DataFrame:
     """Post each sent alert with idempotency key ``key|ts``; returns the
-    delivery log. Without an endpoint, alerts go to a drop folder."""
-    out = output_dir(spark, "alert_delivery", out_dir)
+    delivery log. Without an endpoint, alerts go to a drop folder.
+
+    Without an ``out_dir`` the log has a fixed place for each ``base``, so that
+    a rerun finds what was delivered before."""
+    place = hashlib.sha256(base.encode()).hexdigest()[:16]
+    out = output_dir(spark, "alert_delivery",
+                     out_dir or f"{shared_dir(spark)}/tagwatch/alert_delivery/{place}")
     sent = sent_payloads(throttle_alerts(spark, base)).select(
         "log_offset", F.concat_ws("|", "key", F.col("ts").cast("string")).alias("idempotency_key"),
         F.col("payload").alias("body"))
-    target = endpoint or f"file://{out}/endpoint"
-    return deliver(spark, sent, target, f"{out}/delivery_log", max_attempts=max_attempts)
+    return deliver(spark, sent, endpoint or f"{out}/endpoint", f"{out}/delivery_log",
+                   max_attempts=max_attempts)

@@ -48,20 +48,5 @@ def missing_with_rules(spark: SparkSession, base: str,
         "period_ms"])
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write ``df`` as parquet and return the written table, which also cuts
-    the lineage of everything that produced it."""
-    df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write job has committed a table at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else run_dir(spark, job)

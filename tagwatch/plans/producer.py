@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tagwatch.operators import legacy as L
 from tagwatch.operators.producer import batch_by_arrival, encode, wire_rows
 from tagwatch.plans.common import output_dir
+from tagwatch.session import write_table
 from tagwatch.sinks.records import write_log
 from tagwatch.sources.tables import read_table
 
@@ -39,8 +40,7 @@ def encode_feed_frames(spark: SparkSession, base: str, out_dir: str | None = Non
     out = output_dir(spark, "feed_frames", out_dir)
     frames = encode(batch_by_arrival(wire_rows(samples(spark, base)))).select(
         "topic", "window_start", F.lit(None).cast("binary").alias("key"), "value")
-    frames.write.parquet(f"{out}/staged")
-    staged = spark.read.parquet(f"{out}/staged")
+    staged = write_table(frames, f"{out}/staged")
     write_log(staged, f"{out}/log", kafka_servers=kafka_servers)
     return staged
 

@@ -12,35 +12,28 @@ from tagwatch.operators.presence import DEFAULT_WINDOW_SECONDS, flatten_presence
 from tagwatch.operators.rules import expand_items, rules_in_force, rule_periods as _rule_periods
 from tagwatch.operators.rules import rule_validation_report as _rule_validation_report
 from tagwatch.operators.throttle import throttle
-from tagwatch.plans.common import (committed, missing_with_rules, output_dir, readings, rules,
-                                   valid_with_copies, window_presence, write_table)
+from tagwatch.plans.common import (missing_with_rules, output_dir, readings, rules,
+                                   valid_with_copies, window_presence)
+from tagwatch.session import write_table
 
 
-def land_readings(spark: SparkSession, base: str, out_dir: str | None = None) -> str:
+def land_readings(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Validate the landed readings once and write them partitioned by status:
     ``status=valid`` is the typed readings table, ``bad_time`` and
-    ``bad_value`` the quarantine, ``incomplete`` the silently dropped rows.
-    With an ``out_dir`` already holding a committed table, that table is
-    reused, so the typed readings and the quarantine come from one pass."""
+    ``bad_value`` the quarantine, ``incomplete`` the silently dropped rows."""
     out = output_dir(spark, "readings", out_dir)
-    path = f"{out}/classified"
-    if out_dir and committed(spark, path):
-        return path
-    R.classify(R.distinct_readings(readings(spark, base))) \
-        .write.partitionBy("status").parquet(path)
-    return path
+    return write_table(R.classify(R.distinct_readings(readings(spark, base))),
+                       f"{out}/classified", partition_by="status")
 
 
 def valid_readings(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    path = land_readings(spark, base, out_dir)
-    return spark.read.parquet(path).filter(F.col("status") == "valid").select(
+    return land_readings(spark, base, out_dir).filter(F.col("status") == "valid").select(
         "topic", "name", "time", "ts", F.col("value_dec").alias("value"), "str_value",
         "log_offset", "pos", "arrival_ts")
 
 
 def reading_rejects(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    path = land_readings(spark, base, out_dir)
-    return spark.read.parquet(path).filter(F.col("status").isin("bad_time", "bad_value")).select(
+    return land_readings(spark, base, out_dir).filter(F.col("status").isin("bad_time", "bad_value")).select(
         "topic", "log_offset", "pos", "name", "time", "value", "arrival_ts",
         F.col("status").alias("reason"))
 

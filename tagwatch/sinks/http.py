@@ -7,8 +7,6 @@ log first and skips every idempotency key already delivered.
 
 from __future__ import annotations
 
-import hashlib
-import os
 import time
 import urllib.error
 import urllib.request
@@ -18,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwatch.session import local_path
+from tagwatch.session import path_exists, run_dir, write_table
 
 LOG_DDL = "log_offset bigint, idempotency_key string, body string, attempts int, delivered boolean"
 
@@ -37,25 +35,6 @@ def http_post(url: str, body: bytes, headers: dict, timeout: float = 10.0) -> in
         return 0
 
 
-def file_post(url: str, body: bytes, headers: dict) -> int:
-    """A ``file://`` endpoint: store each body under a name derived from its
-    idempotency key, as a drop folder another process picks up."""
-    folder = local_path(url)
-    os.makedirs(folder, exist_ok=True)
-    name = hashlib.sha1(headers["Idempotency-Key"].encode("utf-8")).hexdigest()
-    tmp = os.path.join(folder, f".{name}.{os.getpid()}.tmp")
-    with open(tmp, "wb") as fh:
-        fh.write(body)
-    os.replace(tmp, os.path.join(folder, f"{name}.json"))
-    return 200
-
-
-def default_transport(url: str, body: bytes, headers: dict) -> int:
-    if url.startswith("file:"):
-        return file_post(url, body, headers)
-    return http_post(url, body, headers)
-
-
 def _poster(endpoint: str, max_attempts: int, transport: Transport, backoff_s: float):
     def post_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,33 +61,46 @@ def _poster(endpoint: str, max_attempts: int, transport: Transport, backoff_s: f
     return post_all
 
 
+# Posts between two commits of the delivery log: as many may repeat after a stop.
+SLICE_ROWS = 50_000
+
+
 def deliver(spark: SparkSession, alerts: DataFrame, endpoint: str, log_dir: str,
             max_attempts: int = 3, transport: Transport | None = None,
-            backoff_s: float = 0.5) -> DataFrame:
-    """Post each alert (``log_offset``, ``idempotency_key``, ``body``) and
-    append the outcome to the delivery log at ``log_dir``.
-
-    Keys already delivered by an earlier run are skipped. Returns the log:
-    per log_offset, its delivered entry if any, else its latest attempt.
+            backoff_s: float = 0.5, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Post each alert (``log_offset``, ``idempotency_key``, ``body``) and append the
+    outcome to the delivery log at ``log_dir``, a slice of the alerts at a time.
+
+    Keys already delivered by an earlier run are skipped, and alerts that share
+    a key are posted once. An ``endpoint`` that isn't an ``http`` address is a drop
+    folder, written by Spark. Returns one row per alert with what the log says
+    of its key: the delivered entry if any, else the latest attempt.
     """
-    previous = _read_log(spark, log_dir)
-    todo = alerts
-    if previous is not None:
-        done = previous.filter("delivered").select("idempotency_key").distinct()
-        todo = alerts.join(done, "idempotency_key", "left_anti")
-    fn = _poster(endpoint, max_attempts, transport or default_transport, backoff_s)
-    todo.select("log_offset", "idempotency_key", "body").mapInArrow(fn, LOG_DDL) \
-        .withColumn("logged_at", F.current_timestamp()) \
-        .write.mode("append").parquet(log_dir)
-    log = _read_log(spark, log_dir)
-    best = log.groupBy("log_offset").agg(F.max_by(
-        F.struct("idempotency_key", "body", "attempts", "delivered"),
-        F.struct(F.col("delivered").cast("int"), "logged_at")).alias("b"))
-    return best.select("log_offset", "b.idempotency_key", "b.body", "b.attempts", "b.delivered")
+    alerts = write_table(alerts.select("log_offset", "idempotency_key", "body"),
+                         run_dir(spark, "to_deliver"))
+    todo = alerts.dropDuplicates(["idempotency_key"])
+    if (previous := _read_log(spark, log_dir)) is not None:
+        todo = todo.join(previous.filter("delivered").select("idempotency_key").distinct(),
+                         "idempotency_key", "left_anti")
+    slices = 1 + alerts.count() // slice_rows
+    for i in range(slices):
+        part = todo.filter(F.pmod(F.xxhash64("idempotency_key"), F.lit(slices)) == i) \
+            .select("log_offset", "idempotency_key", "body")
+        if transport or endpoint.startswith("http"):
+            fn = _poster(endpoint, max_attempts, transport or http_post, backoff_s)
+            posted = part.mapInArrow(fn, LOG_DDL)
+        else:
+            posted = write_table(part, endpoint).select(
+                "*", F.lit(1).alias("attempts"), F.lit(True).alias("delivered"))
+        posted.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(log_dir)
+    best = _read_log(spark, log_dir).groupBy("idempotency_key").agg(F.max_by(
+        F.struct("attempts", "delivered"), F.struct(F.col("delivered").cast("int"), "logged_at")).alias("b"))
+    return alerts.join(best, "idempotency_key").select(
+        "log_offset", "idempotency_key", "body", "b.attempts", "b.delivered")
 
 
 def _read_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(LOG_DDL + ", logged_at timestamp").parquet(log_dir)
-    except Exception:  # nothing logged yet
+    """The log, or None before anything was logged."""
+    if not path_exists(spark, log_dir):
         return None
+    return spark.read.schema(LOG_DDL + ", logged_at timestamp").parquet(log_dir)

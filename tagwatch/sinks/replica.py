@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwatch.operators.changelog import REPLICA_COLUMNS, merge_into_replica
+from tagwatch.session import path_exists
 
 REPLICA_DDL = ("id bigint, tag_name string, tag_topic string, send_period string, "
                "send_times int, last_seq bigint")
@@ -24,11 +25,10 @@ class ReplicaStore:
         self.path = path.rstrip("/")
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("version bigint, last_seq bigint") \
-                .parquet(f"{self.path}/commits")
-        except Exception:  # no commit yet
+        """The commits, or None before the first one."""
+        if not path_exists(self.spark, f"{self.path}/commits"):
             return None
+        return self.spark.read.schema("version bigint, last_seq bigint").parquet(f"{self.path}/commits")
 
     def state(self) -> tuple[int, int | None]:
         """(latest committed version, last applied seq); (0, None) when empty."""

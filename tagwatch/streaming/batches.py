@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagwatch.session import path_exists
+
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch_id={int(batch_id)}")
@@ -17,13 +19,12 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame | None:
     """The table, or None before its first batch was written."""
-    try:
-        reader = spark.read
-        if schema:
-            reader = reader.schema(f"{schema}, batch_id bigint")
-        return reader.parquet(table)
-    except Exception:  # no batch written yet
+    if not path_exists(spark, table):
         return None
+    reader = spark.read
+    if schema:
+        reader = reader.schema(f"{schema}, batch_id bigint")
+    return reader.parquet(table)
 
 
 def earlier_batches(spark: SparkSession, table: str, batch_id: int,
