@@ -23,10 +23,14 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tagwatch.llm.common import slices
+
 VOCABULARY_FILE = "word_bpe_49k.json"
 # Words a task remembers before it starts afresh, and symbols merged at once.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 300_000
 SYMBOLS = 4_000_000
+# Characters of text encoded, and rows decoded, at once.
+SLICE, ROWS = 8_000_000, 500
 DEAD = -1
 
 
@@ -195,9 +199,12 @@ def encoder(path: str | None = None) -> Callable[[Column], Column]:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode_texts = Encoder(merges)
         for batch in batches:
-            ids, counts = encode_texts(batch.to_pylist())
-            yield pa.ListArray.from_arrays(
-                pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids, pa.int32()))
+            parts = [pa.array([], pa.list_(pa.int32()))]
+            for texts in slices(batch.to_pylist(), SLICE):
+                ids, counts = encode_texts(texts)
+                parts.append(pa.ListArray.from_arrays(
+                    pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids, pa.int32())))
+            yield pa.concat_arrays(parts)
 
     return encode
 
@@ -212,12 +219,16 @@ def decoder(path: str | None = None) -> Callable[[Column], Column]:
     named = Merges(path or default_vocabulary()).tokens
     tokens = {i: t for i, t in enumerate(named) if t is not None}
 
+    def spell(rows: pa.ListArray) -> pa.Array:
+        ids = rows.flatten().fill_null(-1).to_numpy()
+        ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
+        texts = (map(tokens.get, part.tolist()) for part in np.split(ids, ends[:-1]))
+        return pa.array((" ".join(filter(None, text)) for text in texts), pa.string())
+
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            ids = batch.flatten().fill_null(-1).to_numpy()
-            ends = np.cumsum(batch.value_lengths().fill_null(0).to_numpy())
-            texts = (map(tokens.get, part.tolist()) for part in np.split(ids, ends[:-1]))
-            yield pa.array([" ".join(filter(None, text)) for text in texts], pa.string())
+            yield pa.concat_arrays([pa.array([], pa.string()), *(
+                spell(batch.slice(start, ROWS)) for start in range(0, len(batch), ROWS))])
 
     return decode
