@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagwatch.session import run_dir
+from tagwatch.session import run_dir, write_table
 
 
 def pick(df: DataFrame, **columns: str) -> DataFrame:
@@ -34,9 +34,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the cluster's shared folder and read it
     back, so that later steps neither repeat its work nor depend on the
     executors that did it."""
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return write_table(df, run_dir(df.sparkSession, name))
 
 
 def text_or_empty(column: str | Column) -> Column:
@@ -52,11 +50,11 @@ def hash_remainder(id_column: str | Column, parts: int) -> Column:
 
 
 def labelled_sample(labels: DataFrame, per_label: int) -> DataFrame:
-    """At most ``per_label`` rows of each ``label`` in a table of ``id`` and ``label``,
-    the same ones on every run. Null labels are left out."""
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    return (labels.where("label is not null").withColumn("place", F.row_number().over(order))
-            .where(F.col("place") <= per_label).drop("place"))
+    """About ``per_label`` rows of each ``label`` in a table of ``id`` and ``label``, or all
+    where there are fewer; the same ones on every run. Null labels are left out."""
+    counts = labels.where("label is not null").groupBy("label").count()
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)  # evenly in [0, 1)
+    return labels.join(counts, "label").where(place * F.col("count") < per_label).drop("count")
 
 
 def slices(texts: list[bytes | None], size: int) -> Iterator[list[bytes | None]]:

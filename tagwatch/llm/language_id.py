@@ -21,7 +21,7 @@ from tagwatch.llm.common import keep_rows, labelled_sample, pick
 
 DIMENSIONS = 1024
 GRAM = 3
-# Known texts that make up a prototype, at most.
+# About so many known texts make up a prototype.
 TEXTS_PER_LANGUAGE = 1000
 UNKNOWN = "und"
 CODES = 1024  # letters are told apart by code point modulo CODES - 1
@@ -139,8 +139,8 @@ def identifier(prototypes: dict[str, np.ndarray]) -> Callable[[Column], Column]:
 
 def learn_languages(docs: DataFrame, usable: Column, id_col: str = "doc_id", text_col: str = "text",
                     lang_col: str = "lang") -> Callable[[Column], Column]:
-    """An identifier trained on ``TEXTS_PER_LANGUAGE`` rows of each language at most,
-    out of the rows of ``docs`` where ``usable``, an expression over ``id``, is true."""
+    """An identifier trained on about ``TEXTS_PER_LANGUAGE`` rows of each language, out
+    of the rows of ``docs`` where ``usable``, an expression over ``id``, is true."""
     rows = pick(docs, id=id_col, text=text_col, label=lang_col).where(usable)
     chosen = labelled_sample(rows.select("id", "label"), TEXTS_PER_LANGUAGE).select("id").distinct()
     known = rows.where("label is not null and text is not null").join(F.broadcast(chosen), "id")

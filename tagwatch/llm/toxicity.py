@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tagwatch.llm.common import labelled_sample, stored
 from tagwatch.llm.decontaminate import words_of
 
-# Labelled texts of each class to learn from, at most.
+# About so many labelled texts of each class are learned from.
 TEXTS_PER_CLASS = 8000
 # Words in the dictionaries, most frequent last, where they are cheapest to reach.
 TOXIC_WORDS, ORDINARY_WORDS = 2000, 5000
@@ -108,7 +108,7 @@ def best_threshold(share: np.ndarray, toxic: np.ndarray) -> float:
 
 def train(docs: DataFrame, labels: DataFrame) -> Model:
     """Learn from ``docs`` (``id``, ``text``) and ``labels`` (``id``, ``label``: 1 for
-    toxic, 0 for ordinary). At most ``TEXTS_PER_CLASS`` texts of each class are read.
+    toxic, 0 for ordinary). About ``TEXTS_PER_CLASS`` texts of each class are read.
     Without toxic texts nothing scores."""
     chosen = labelled_sample(labels.where("label in (0, 1)"), TEXTS_PER_CLASS)
     texts = stored(docs.where("text is not null").join(F.broadcast(chosen), "id"), "labelled_texts")
