@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagwatch.functions.json import is_json_object
-from tagwatch.functions.rules import period_ms
+from tagwatch.functions.rules import period_ms, tag_items
 from tagwatch.schemas import CHANGE_ENVELOPE
 
 RULE_TABLE = "alarm_rule"
@@ -195,6 +195,53 @@ def changed_columns(changes: DataFrame) -> DataFrame:
         .select("seq", "table", "column", "old_value", "new_value")
 
 
+# Snapshot rows lie below the log's rows in a rule source.
+SNAPSHOT_POSITION, LOG_POSITION = -(1 << 62), 1 << 62
+
+
+def rule_source(rules: DataFrame, changes: DataFrame) -> DataFrame:
+    """A snapshot of the rule table continued by its change log, in the order of
+    ``position``: snapshot rows by id, then log rows by seq.
+
+    Positions follow from the id or seq alone, so they never collide and stay as
+    they are when the log grows. ``changes`` may come from files or from a message
+    topic (:func:`tagwatch.sources.tables.read_kafka_changes`). No row is left out.
+    """
+    snapshot = rules.select(
+        F.lit("snapshot").alias("origin"), F.col("id").alias("origin_id"),
+        (F.col("id") + F.lit(SNAPSHOT_POSITION)).alias("position"), F.lit("r").alias("op"),
+        F.lit(None).cast("bigint").alias("ts_ms"), F.lit(True).alias("usable"), *RULE_FIELDS,
+        F.lit(None).cast("string").alias("binlog_file"), F.lit(None).cast("bigint").alias("binlog_pos"))
+
+    def source(field: str) -> Column:
+        return F.when(F.col("parses"), F.get_json_object("json", f"$.source.{field}"))
+
+    log = envelope(changes).select(
+        F.lit("log").alias("origin"), F.col("seq").alias("origin_id"),
+        (F.col("seq") + F.lit(LOG_POSITION)).alias("position"), "op", "ts_ms", "usable",
+        *[F.when(F.col("usable"), F.col(f"img.{f}")).alias(f) for f in RULE_FIELDS],
+        source("file").alias("binlog_file"), source("pos").try_cast("bigint").alias("binlog_pos"))
+    return snapshot.unionByName(log)
+
+
+def tag_watch_history(changes: DataFrame) -> DataFrame:
+    """Since when and until when each tag was watched on a topic: one row for each
+    unbroken run of rule versions that list the tag, with the edits that began and
+    ended it (null while it lasts)."""
+    by_seq = Window.partitionBy("tag_topic").orderBy("seq")
+    edits = accepted_changes(changes).select(
+        F.col("tag_topic").alias("topic"), "seq", "op", "ts_ms", "tag_name",
+        F.row_number().over(by_seq).alias("n"), F.lead("seq").over(by_seq).alias("next_seq"),
+        F.lead("ts_ms").over(by_seq).alias("next_ms"))
+    watched = edits.where("op <> 'd'").withColumn(
+        "tag", F.explode(F.array_distinct(tag_items(F.col("tag_name")))))
+    run = F.col("n") - F.row_number().over(Window.partitionBy("topic", "tag").orderBy("n"))
+    began = F.when(F.col("op") != "r", F.col("ts_ms"))
+    return watched.withColumn("run", run).groupBy("topic", "tag", "run").agg(
+        F.min("seq").alias("from_seq"), F.max_by("next_seq", "n").alias("until_seq"),
+        F.min_by(began, "n").alias("watched_from"), F.max_by("next_ms", "n").alias("watched_until")).drop("run")
+
+
 def snapshot_as_changes(rules: DataFrame, snapshot_ms: int, first_seq: int = 1) -> DataFrame:
     """A snapshot of the rule table (read with ``spark.read.jdbc`` or from
     files) as ``r`` change records, so it can be unioned in front of a

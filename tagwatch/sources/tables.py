@@ -29,10 +29,7 @@ def spread_by(df: DataFrame, cols: list[str]) -> DataFrame:
     is left as it is.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # a session without RDD access: keep the scan as it is
-        return df
+    splits = df.rdd.getNumPartitions()
     return df.repartition(slots, *cols) if splits < slots else df
 
 
@@ -67,3 +64,13 @@ def read_kafka(spark: SparkSession, bootstrap: str, topics: list[str],
     return reader.load().selectExpr(
         "topic", "partition AS log_partition", "offset AS log_offset",
         "timestamp AS log_ts", "key", "value")
+
+
+def read_kafka_changes(spark: SparkSession, bootstrap: str, topic: str) -> DataFrame:
+    """The rule table's change log from a topic of one partition, as ``seq`` and
+    ``json``: a record's offset is its place in the log."""
+    return (spark.readStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap)
+            .option("subscribe", topic)
+            .option("startingOffsets", "earliest").load()
+            .selectExpr("offset AS seq", "CAST(value AS STRING) AS json"))
