@@ -14,6 +14,7 @@ import os
 import unicodedata
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from hashlib import sha256
 from heapq import heappop, heappush
 from itertools import chain
 
@@ -30,7 +31,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 KNOWN_WORDS = 300_000
 SYMBOLS = 4_000_000
 # Characters of text encoded, and rows decoded, at once.
-SLICE, ROWS = 8_000_000, 500
+SLICE, ROWS = 3_000_000, 500
 DEAD = -1
 
 
@@ -74,6 +75,9 @@ class Merges:
         self.ranks = np.argsort(keys)
         self.keys = keys[self.ranks]
 
+    def named_tokens(self) -> dict[int, str]:
+        return {i: token for i, token in enumerate(self.tokens) if token is not None}
+
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank at which each pair merges, or -1."""
         key = np.where(right == DEAD, -1, left.astype(np.int64) * len(self.tokens) + right)
@@ -186,6 +190,15 @@ class _Numbers(dict):
         return number
 
 
+def _encoded(batch: pa.Array, encode: Encoder) -> Iterator[pa.ListArray]:
+    """Ids of the texts of a batch, some texts at a time."""
+    yield pa.array([], pa.list_(pa.int32()))
+    for texts in slices(batch.to_pylist(), SLICE):
+        ids, counts = encode(texts)
+        yield pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()),
+                                       pa.array(ids, pa.int32()))
+
+
 def encoder(path: str | None = None) -> Callable[[Column], Column]:
     """A function from a text column to an ``array<int>`` column of token ids.
 
@@ -199,16 +212,41 @@ def encoder(path: str | None = None) -> Callable[[Column], Column]:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode_texts = Encoder(merges)
         for batch in batches:
-            parts = [pa.array([], pa.list_(pa.int32()))]
-            for texts in slices(batch.to_pylist(), SLICE):
-                ids, counts = encode_texts(texts)
-                parts.append(pa.ListArray.from_arrays(
-                    pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids, pa.int32())))
-            yield pa.concat_arrays(parts)
+            yield pa.concat_arrays([*_encoded(batch, encode_texts)])
 
     return encode
 
 
+def round_trip(path: str | None = None) -> Callable[[Column], Column]:
+    """As ``encoder``, with the ids decoded again: a struct of ``ids`` and
+    ``decoded_sha256``, the digest in hexadecimal of what ``decoder`` gives for them.
+    The decoded texts are neither held together nor sent back."""
+    merges = Merges(path or default_vocabulary())
+
+    @F.arrow_udf("ids array<int>, decoded_sha256 string")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode_texts, tokens = Encoder(merges), merges.named_tokens()
+        for batch in batches:
+            ids, digests = [], []
+            for part in _encoded(batch, encode_texts):
+                ids.append(part)
+                digests += [sha256(text.encode()).hexdigest() for text in _spelled(part, tokens)]
+            yield pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.array(digests, pa.string())],
+                                             ["ids", "decoded_sha256"])
+
+    return encode_and_decode
+
+
+def _spelled(rows: pa.ListArray, tokens: dict[int, str]) -> Iterator[str]:
+    """The text of each row's tokens, some rows at a time."""
+    for start in range(0, len(rows), ROWS):
+        part = rows.slice(start, ROWS)
+        ids = part.flatten().fill_null(-1).to_numpy()
+        ends = np.cumsum(part.value_lengths().fill_null(0).to_numpy())
+        for text in np.split(ids, ends[:-1]):
+            yield " ".join(filter(None, map(tokens.get, text.tolist())))
+
+
 def decoder(path: str | None = None) -> Callable[[Column], Column]:
     """A function from an ``array<int>`` column to the text of its tokens.
 
@@ -216,19 +254,10 @@ def decoder(path: str | None = None) -> Callable[[Column], Column]:
     their word-end marks, as the tokenizers library does. Null or empty ids
     give an empty text; ids outside the vocabulary are left out.
     """
-    named = Merges(path or default_vocabulary()).tokens
-    tokens = {i: t for i, t in enumerate(named) if t is not None}
-
-    def spell(rows: pa.ListArray) -> pa.Array:
-        ids = rows.flatten().fill_null(-1).to_numpy()
-        ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
-        texts = (map(tokens.get, part.tolist()) for part in np.split(ids, ends[:-1]))
-        return pa.array((" ".join(filter(None, text)) for text in texts), pa.string())
+    tokens = Merges(path or default_vocabulary()).named_tokens()
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.concat_arrays([pa.array([], pa.string()), *(
-                spell(batch.slice(start, ROWS)) for start in range(0, len(batch), ROWS))])
+    def decode(rows: pa.Array) -> pa.Array:
+        return pa.array(_spelled(rows, tokens), pa.string())
 
     return decode

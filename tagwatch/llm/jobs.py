@@ -51,12 +51,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def encode_documents(docs: DataFrame) -> DataFrame:
     """Token ids of each document, their number, and digests of the ids and of the
     text they decode to, to compare runs and tokenizer versions."""
-    encode, decode = bpe.encoder(), bpe.decoder()
-    coded = pick(docs, doc_id="doc_id", text="text").select("doc_id", encode("text").alias("ids"))
+    coded = pick(docs, doc_id="doc_id", text="text").select(
+        "doc_id", bpe.round_trip()(F.col("text")).alias("found")).select("doc_id", "found.*")
     listed = F.array_join(F.col("ids").cast("array<string>"), " ")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
-                        F.sha2(decode("ids").cast("binary"), 256).alias("decoded_sha256"), "ids")
+                        F.sha2(listed.cast("binary"), 256).alias("ids_sha256"), "decoded_sha256", "ids")
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
