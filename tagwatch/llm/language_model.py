@@ -26,8 +26,6 @@ from xxhash import xxh64_intdigest
 
 from tagwatch.llm.common import pick, slices, stored
 
-# Word pairs seen less often are left to the smoothing; single words all count.
-MIN_PAIR_COUNT = 2
 # Weight, in words, of the unigram distribution behind each word's followers.
 PRIOR = 2000.0
 FREQUENT_WORDS = 1_000_000
@@ -114,11 +112,10 @@ def is_word(hashed: str) -> Column:
 
 
 def ngram_counts(texts: DataFrame) -> DataFrame:
-    """``hash`` and count ``n`` of the n-grams in the only column of ``texts``: all
-    words, and pairs from ``MIN_PAIR_COUNT`` on."""
+    """``hash`` and count ``n`` of all words and word pairs in the only column of
+    ``texts``."""
     return (texts.mapInArrow(_count_batches, "hash long, n long")
-            .groupBy("hash").agg(F.sum("n").alias("n"))
-            .where(is_word("hash") | (F.col("n") >= MIN_PAIR_COUNT)))
+            .groupBy("hash").agg(F.sum("n").alias("n")))
 
 
 def segment_of(hashes: np.ndarray, segments: int) -> np.ndarray:

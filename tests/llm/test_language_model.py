@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tagwatch.llm.common import hash_remainder
 from tagwatch.llm.language_model import score_texts, train, word_hash
@@ -38,6 +39,13 @@ def test_word_order_counts(documents):
     assert got[1000].score > got[1001].score
 
 
+def test_a_pair_seen_once_counts(documents):
+    rows = [(1, "one two three four"), (2, "five six seven eight"), (100, "one two"), (101, "one six")]
+    got = {r.id: r for r in score_texts(documents(rows), F.col("id") >= 100).collect()}
+    assert got[100].base_score == got[101].base_score
+    assert got[100].score > got[101].score + 0.0001
+
+
 def test_filter_never_counts_too_low(spark):
     text = " ".join(f"w{i} " * (i % 40) for i in range(400))
     model, words = train(spark.createDataFrame([(text,)], "text string"), frequent_words=10)
