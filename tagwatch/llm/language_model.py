@@ -3,8 +3,10 @@ and Osborne, 2007).
 
 A count ``c`` is quantised to a level, ``1 + floor(log2 c)``, and an n-gram is
 entered once for each level up to its own. Probing level after level until one
-is absent gives the count back, never too low and seldom too high. The filter is
-built in segments by the cluster and broadcast.
+is absent gives the count back, never too low and seldom too high. The cluster
+builds the filter in segments, as many as the n-grams need. They are broadcast in
+groups of bounded size; each group finds the levels of its own n-grams in a pass
+over the texts, and the last pass scores them.
 
 The unigram baseline needs exact counts of all words. The most frequent words
 are broadcast with their counts; what a text holds of other words is joined with
@@ -31,9 +33,10 @@ PRIOR = 2000.0
 FREQUENT_WORDS = 1_000_000
 SEGMENT_BITS = 1 << 20
 BITS_PER_ENTRY, PROBES = 10, 5
-# The filter's bound. Beyond it nothing is left out, but the share of levels found
-# by mistake rises above the 1 % that BITS_PER_ENTRY gives.
-MAX_SEGMENTS = 2048  # 256 MB
+GROUP_SEGMENTS = 2048  # broadcast at once, 256 MB
+TASK_SEGMENTS = 16  # filled by a task on average, at a byte a bit
+# The count that stands for each level: the geometric middle, and 0 if not held.
+COUNT_AT = np.array([0.0, *(np.sqrt(2.0 ** n * (2.0 ** (n + 1) - 1)) for n in range(64))])
 END = b" "  # the token that ends each text; no word is equal to it
 KNOWN_WORDS = 400_000
 SLICE_BYTES = 2_000_000  # of text scored at once
@@ -69,11 +72,14 @@ class Tokens:
             self.facts = np.append(self.facts, self.describe(hashes), axis=-1)
         return np.concatenate(found), np.array([len(f) for f in found])
 
-    def before(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The token before each one; a text's first follows an end."""
-        previous = np.roll(tokens, 1)
-        previous[np.cumsum(lengths) - lengths] = 0
-        return previous
+
+def places_before(lengths: np.ndarray) -> np.ndarray:
+    """The place of the token before each one, for texts end to end. A text's first
+    token follows an end, for which its own end stands."""
+    places = np.arange(lengths.sum()) - 1
+    ends = np.cumsum(lengths)
+    places[ends - lengths] = ends - 1
+    return places
 
 
 def mix(hashes: np.ndarray) -> np.ndarray:
@@ -99,7 +105,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             continue
         found, lengths = tokens(batch.column(0).cast(pa.binary()).to_pylist())
         words, counts = np.unique(found, return_counts=True)
-        pairs, pair_counts = np.unique(tokens.before(found, lengths) << 32 | found,
+        pairs, pair_counts = np.unique(found[places_before(lengths)] << 32 | found,
                                        return_counts=True)
         pairs = pair_hash(tokens.hashes[pairs >> 32], tokens.hashes[pairs & 0xFFFFFFFF])
         for hashes, n in ((tokens.hashes[words], counts), (pairs, pair_counts)):
@@ -122,56 +128,59 @@ def segment_of(hashes: np.ndarray, segments: int) -> np.ndarray:
     return (hashes >> np.uint64(1)).astype(np.int64) % segments
 
 
-def first_probe(hashes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+def first_probe(hashes: np.ndarray, level: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the bits of each n-gram at a level lie within its segment: at the first
     number, modulo ``SEGMENT_BITS``, and then at steps of the second."""
-    place = mix(hashes + np.uint64(level))
+    place = mix(hashes + np.asarray(level, np.uint64))
     return place, (place >> np.uint64(32)) | np.uint64(1)
 
 
-def filter_segments(counts: DataFrame, segments: int) -> np.ndarray:
-    """The filter as a row of bytes for each segment. N-grams are dealt to
+def filter_segments(counts: DataFrame, segments: int) -> DataFrame:
+    """The filter as a table of ``segment`` and its ``bits``. N-grams are dealt to
     segments by hash, and each segment is filled in one place."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits: dict[int, np.ndarray] = {}
         for batch in batches:
-            segment, hashes, n = (c.to_numpy() for c in batch.columns)
-            top = np.frexp(n)[1]  # 1 + floor(log2 n)
+            hashes, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
+            top = np.frexp(n)[1].astype(np.int64)  # 1 + floor(log2 n)
+            level = np.arange(1, top.sum() + 1) - np.repeat(np.cumsum(top) - top, top)
+            hashes = np.repeat(hashes, top)
+            segment = segment_of(hashes, segments)
+            place, step = first_probe(hashes, level)
             for s in np.unique(segment).tolist():
                 filled = bits.setdefault(s, np.zeros(SEGMENT_BITS, bool))
-                for level in range(1, top[segment == s].max() + 1):
-                    held = hashes[(segment == s) & (top >= level)].view(np.uint64)
-                    place, step = first_probe(held, level)
-                    for probe in range(PROBES):
-                        filled[(place + np.uint64(probe) * step) & np.uint64(SEGMENT_BITS - 1)] = True
+                at, by = place[segment == s], step[segment == s]
+                for probe in range(PROBES):
+                    filled[(at + np.uint64(probe) * by) & np.uint64(SEGMENT_BITS - 1)] = True
         for s, filled in bits.items():
             yield pa.RecordBatch.from_arrays(
                 [pa.array([s]), pa.array([np.packbits(filled, bitorder="little").tobytes()])],
                 ["segment", "bits"])
 
-    whole = np.zeros((segments, SEGMENT_BITS // 8), np.uint8)
-    dealt = counts.select((F.shiftrightunsigned("hash", 1) % segments).alias("segment"), "hash", "n")
-    for row in (dealt.repartition("segment")
-                .mapInArrow(fill, "segment long, bits binary").collect()):
-        whole[row.segment] = np.frombuffer(row.bits, np.uint8)
-    return whole
+    return (counts.select("hash", "n")
+            .repartition(1 + segments // TASK_SEGMENTS, F.shiftrightunsigned("hash", 1) % segments)
+            .mapInArrow(fill, "segment long, bits binary"))
 
 
 class Model(NamedTuple):
-    """What scoring needs: the filter, and the frequent words by ascending hash."""
+    """What scoring needs: a group of the filter's segments, and the frequent words by
+    ascending hash."""
 
     bits: np.ndarray
+    first: int     # segment of the group
+    segments: int  # in all groups
     words: np.ndarray
     counts: np.ndarray
     tokens: int    # in training texts
     distinct: int
+    filled: DataFrame | None  # the whole filter as a table; stays on the driver
 
     def level(self, hashes: np.ndarray) -> np.ndarray:
-        """The level of each n-gram, found by probing; 0 if it isn't held."""
-        found = np.zeros(len(hashes), np.int64)
-        segment = segment_of(hashes, len(self.bits))
-        left, level = np.arange(len(hashes)), 0
+        """The level of each n-gram, found by probing; 0 if this group doesn't hold it."""
+        found = np.zeros(len(hashes), np.uint8)
+        segment = segment_of(hashes, self.segments) - self.first
+        left, level = np.flatnonzero((segment >= 0) & (segment < len(self.bits))), 0
         while len(left):
             level += 1
             place, step = first_probe(hashes[left], level)
@@ -182,11 +191,6 @@ class Model(NamedTuple):
             found[left] = level
         return found
 
-    def estimate(self, hashes: np.ndarray) -> np.ndarray:
-        """Counts by the filter: the geometric middle of each one's level."""
-        level = self.level(hashes)
-        return np.where(level > 0, np.sqrt(2.0 ** (level - 1) * (2.0 ** level - 1)), 0.0)
-
     def frequent(self, hashes: np.ndarray) -> np.ndarray:
         """Exact counts of frequent words, and 0 for all others."""
         if not len(self.words):
@@ -194,38 +198,66 @@ class Model(NamedTuple):
         place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[place] == hashes, self.counts[place], 0)
 
+    def word_facts(self, hashes: np.ndarray) -> np.ndarray:
+        """Two rows: the exact counts of frequent words, and the levels of all."""
+        return np.array([self.frequent(hashes), self.level(hashes)])
+
 
-    def word_counts(self, hashes: np.ndarray) -> np.ndarray:
-        """Two rows: the exact counts of frequent words, and those counts or else the
-        filter's."""
-        exact = self.frequent(hashes)
-        return np.array([exact, np.where(exact > 0, exact, self.estimate(hashes))])
+def load_group(filled: DataFrame, first: int, size: int) -> np.ndarray:
+    """``size`` segments of a filter from ``first`` on, as a row of bytes for each."""
+    bits = np.zeros((size, SEGMENT_BITS // 8), np.uint8)
+    for row in filled.where(F.col("segment").between(first, first + size - 1)).collect():
+        bits[row.segment - first] = np.frombuffer(row.bits, np.uint8)
+    return bits
 
 
-def train(texts: DataFrame, frequent_words: int = FREQUENT_WORDS) -> tuple[Model, DataFrame]:
-    """The model of the texts in the only column of ``texts``, and the counts of
-    all their words (``hash``, ``n``). Null texts are empty; each text also counts
-    one end."""
+def train(texts: DataFrame, frequent_words: int = FREQUENT_WORDS,
+          group_segments: int = GROUP_SEGMENTS) -> tuple[Model, DataFrame]:
+    """The model of the texts in the only column of ``texts``, with the first group of
+    its filter, and the counts of all their words (``hash``, ``n``). Null texts are
+    empty; each text also counts one end."""
     counts = stored(ngram_counts(texts), "ngrams")
     words = counts.where(is_word("hash"))
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     entries = counts.agg(F.sum(F.floor(F.log2("n")) + 1)).first()[0] or 0
-    segments = min(MAX_SEGMENTS, 1 + entries * BITS_PER_ENTRY // SEGMENT_BITS)
+    segments = 1 + entries * BITS_PER_ENTRY // SEGMENT_BITS
+    filled = stored(filter_segments(counts, segments), "filter")
     top = words.orderBy(F.desc("n"), "hash").limit(frequent_words).toArrow()
     hashes = top["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    return Model(filter_segments(counts, segments), hashes[order], top["n"].to_numpy()[order],
-                 tokens, distinct), words
+    return Model(load_group(filled, 0, min(group_segments, segments)), 0, segments, hashes[order],
+                 top["n"].to_numpy()[order], tokens, distinct, filled), words
 
 
-def _score(model: Model, tokens: Tokens, texts: list[bytes | None]) -> pa.StructArray:
-    everything = model.tokens + model.distinct + 1
+def _look_up(model: Model, tokens: Tokens, texts: list[bytes | None], earlier: list[bytes | None]):
+    """Token numbers of all texts, how many each text has, the place before each token,
+    and two columns of levels: of each token, and of the pair that it ends. To what this
+    group holds, those found in ``earlier`` groups are added."""
     found, lengths = tokens(texts)
-    before, (exact, count) = tokens.before(found, lengths), tokens.facts
-    pairs = model.estimate(pair_hash(tokens.hashes[before], tokens.hashes[found]))
+    before = places_before(lengths)
+    levels = np.empty((len(found), 2), np.uint8)
+    levels[:, 0] = tokens.facts[1][found]
+    levels[:, 1] = model.level(pair_hash(tokens.hashes[found[before]], tokens.hashes[found]))
+    if model.first:
+        levels += np.frombuffer(b"".join(earlier), np.uint8).reshape(-1, 2)
+    return found, lengths, before, levels
+
+
+def _levels(*args) -> pa.Array:
+    _, lengths, _, levels = _look_up(*args)
+    ends = np.cumsum(lengths)
+    return pa.array([levels[end - n:end].tobytes() for end, n in zip(ends, lengths)], pa.binary())
+
+
+def _score(model: Model, *args) -> pa.StructArray:
+    everything = model.tokens + model.distinct + 1
+    tokens = args[0]
+    found, lengths, before, levels = _look_up(model, *args)
+    exact = tokens.facts[0]
     single = np.log10((exact + 1) / everything)[found]
-    both = np.log10((pairs + PRIOR * (count[found] + 1) / everything) / (count[before] + PRIOR))
     known = exact[found] > 0
+    count = np.where(known, exact[found], COUNT_AT[levels[:, 0]])
+    both = np.log10((COUNT_AT[levels[:, 1]] + PRIOR * (count + 1) / everything) / (count[before] + PRIOR))
     starts = np.cumsum(lengths) - lengths
     rare = np.add.reduceat(~known, starts, dtype=np.int64)
     return pa.StructArray.from_arrays(
@@ -237,21 +269,24 @@ def _score(model: Model, tokens: Tokens, texts: list[bytes | None]) -> pa.Struct
         ["n_tokens", "n_known", "base", "score", "rare"])
 
 
-def _scorer(shared: Broadcast):
-    @F.arrow_udf("n_tokens long, n_known long, base double, score double, rare array<long>")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = Model(*shared.value)
-        tokens = Tokens(model.word_counts)
-        for batch in batches:
-            texts = batch.cast(pa.binary()).to_pylist()
-            parts = [_score(model, tokens, part) for part in slices(texts, SLICE_BYTES)]
-            yield pa.concat_arrays(parts or [_score(model, tokens, [None])[:0]])
+def _by_slices(shared: Broadcast, work: Callable[..., pa.Array], returns: str):
+    """A function of a text column and the levels found so far that does ``work``."""
+
+    @F.arrow_udf(returns)
+    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        model = Model(*shared.value, None)
+        tokens = Tokens(model.word_facts)
+        for texts, levels in batches:
+            levels = iter(levels.to_pylist())
+            parts = [work(model, tokens, part, [*islice(levels, len(part))])
+                     for part in slices(texts.cast(pa.binary()).to_pylist(), SLICE_BYTES)]
+            yield pa.concat_arrays(parts or [work(model, tokens, [None], [bytes(2)])[:0]])
 
-    return score
+    return run
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
-                frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+                frequent_words: int = FREQUENT_WORDS, group_segments: int = GROUP_SEGMENTS) -> DataFrame:
     """Train on the rows of ``docs`` where ``held_out``, an expression over ``id``, is
     false, and score every row.
 
@@ -261,11 +296,21 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     repeat an id are scored one by one. Without training texts both scores are 0.
     """
     rows = pick(docs, id=id_col, text=text_col).withColumn("held_out", held_out)
-    model, words = train(rows.where(~F.col("held_out")).select("text"), frequent_words)
+    model, words = train(rows.where(~F.col("held_out")).select("text"), frequent_words, group_segments)
     everything = model.tokens + model.distinct + 1
-    score = _scorer(docs.sparkSession.sparkContext.broadcast(tuple(model)))
+    context = docs.sparkSession.sparkContext
+    rows = rows.withColumn("levels", F.lit(None).cast("binary"))
+    while (following := model.first + len(model.bits)) < model.segments:
+        shared = context.broadcast(tuple(model[:-1]))
+        find = _by_slices(shared, _levels, "binary")
+        rows = stored(rows.withColumn("levels", find("text", "levels")), "levels")
+        shared.destroy()
+        size = min(group_segments, model.segments - following)
+        model = model._replace(first=following, bits=load_group(model.filled, following, size))
+    score = _by_slices(context.broadcast(tuple(model[:-1])), _score,
+                       "n_tokens long, n_known long, base double, score double, rare array<long>")
     scored = stored(rows.select(F.monotonically_increasing_id().alias("row"), "id", "held_out",
-                                score(F.col("text")).alias("found"))
+                                score("text", "levels").alias("found"))
                     .select("row", "id", "held_out", "found.*"), "scored")
     others = (scored.select("row", F.explode("rare").alias("hash")).join(words, "hash", "left")
               .groupBy("row").agg(

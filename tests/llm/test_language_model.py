@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tagwatch.llm.common import hash_remainder
+from tagwatch.llm.common import hash_remainder, pick
 from tagwatch.llm.language_model import score_texts, train, word_hash
 
 
@@ -46,6 +46,16 @@ def test_a_pair_seen_once_counts(documents):
     assert got[100].score > got[101].score + 0.0001
 
 
+def test_scores_do_not_depend_on_how_the_filter_is_parted(documents):
+    rows = [(i, " ".join(f"w{i * 600 + k * k % 700}" for k in range(600))) for i in range(250)]
+    table = documents(rows + [(900, None), (901, "w1 w2")])
+    whole, parted = (sorted(map(tuple, score_texts(table, hash_remainder("id", 7) == 2, frequent_words=50, **parts).collect()))
+                     for parts in ({}, {"group_segments": 1}))
+    model, _ = train(pick(table, text="text"), 50, group_segments=1)
+    assert model.segments > 2 and len(model.bits) == 1
+    assert whole == parted
+
+
 def test_filter_never_counts_too_low(spark):
     text = " ".join(f"w{i} " * (i % 40) for i in range(400))
     model, words = train(spark.createDataFrame([(text,)], "text string"), frequent_words=10)
