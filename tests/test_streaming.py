@@ -5,6 +5,7 @@ import json
 import os
 import time
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tagwatch.operators.alerts import parse_alert_payloads
@@ -70,6 +71,42 @@ def test_throttle_stream_equals_batch_across_a_restart(spark, tmp_path):
     assert streamed == expected
 
 
+class KeyState:
+    """The state of one key, freed by timeout as the engine does it."""
+
+    exists, hasTimedOut, timeout, now = False, False, None, 0
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def remove(self):
+        self.exists = False
+
+    def getCurrentProcessingTimeMs(self):
+        return self.now
+
+    def setTimeoutTimestamp(self, at):
+        self.timeout = at
+
+
+def test_backlog_after_a_long_stop_is_throttled():
+    minute, state = 60_000, KeyState()
+    decide = J._throttle_group([], ["ts"])
+
+    def judge(ts):
+        rows = pd.DataFrame({"ts": [ts], "period_ms": [60 * minute]})
+        return [t for found in decide(("k",), iter([rows]), state) for t in found["ts"]]
+
+    assert judge(0) == [0]
+    state.now = 120 * minute  # the job was down; the log still holds earlier candidates
+    if state.timeout is not None and state.timeout < state.now:
+        state.hasTimedOut = True
+        list(decide(("k",), iter([]), state))
+        state.hasTimedOut = False
+    assert judge(30 * minute) == []
+    assert judge(60 * minute) == [60 * minute]
+
+
 def test_frame_landing_is_exactly_once(spark, tmp_path):
     src, out, ck = (str(tmp_path / x) for x in ("src", "out", "ck"))
     schema = "topic string, log_partition int, log_offset bigint, log_ts timestamp, key binary, value binary"
