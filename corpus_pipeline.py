@@ -14,8 +14,10 @@ from tagwatch.llm.common import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised."""
-    return language_id.drop_unidentified(docs, language_id.learn_languages(docs, F.lit(True)))
+    """Drop documents in which no language can be recognised; without any labelled
+    document to learn from, only those without a letter."""
+    identify = language_id.learn_languages(docs, F.lit(True), unlabelled="any")
+    return language_id.drop_unidentified(docs, identify)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

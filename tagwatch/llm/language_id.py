@@ -114,7 +114,7 @@ def identifier(prototypes: dict[str, np.ndarray]) -> Callable[[Column], Column]:
     has no letter is ``und`` with score 0, and so is any without prototypes.
     """
     names = [*prototypes, UNKNOWN]
-    matrix = np.array([v / np.linalg.norm(v) for v in prototypes.values()]).reshape(-1, DIMENSIONS)
+    matrix = np.array([v / max(np.linalg.norm(v), 1e-9) for v in prototypes.values()]).reshape(-1, DIMENSIONS)
     if len(matrix) > 1:
         matrix = matrix - matrix.mean(axis=0)
     matrix = (matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)).astype(np.float32)
@@ -138,13 +138,17 @@ def identifier(prototypes: dict[str, np.ndarray]) -> Callable[[Column], Column]:
 
 
 def learn_languages(docs: DataFrame, usable: Column, id_col: str = "doc_id", text_col: str = "text",
-                    lang_col: str = "lang") -> Callable[[Column], Column]:
+                    lang_col: str = "lang", unlabelled: str | None = None) -> Callable[[Column], Column]:
     """An identifier trained on about ``TEXTS_PER_LANGUAGE`` rows of each language, out
-    of the rows of ``docs`` where ``usable``, an expression over ``id``, is true."""
+    of the rows of ``docs`` where ``usable``, an expression over ``id``, is true.
+    If no row has a label, all texts with a letter are called ``unlabelled``, if given."""
     rows = pick(docs, id=id_col, text=text_col, label=lang_col).where(usable)
     chosen = labelled_sample(rows.select("id", "label"), TEXTS_PER_LANGUAGE).select("id").distinct()
     known = rows.where("label is not null and text is not null").join(F.broadcast(chosen), "id")
-    return identifier(train_prototypes(known))
+    prototypes = train_prototypes(known)
+    if not prototypes and unlabelled:
+        prototypes = {unlabelled: np.zeros(DIMENSIONS)}
+    return identifier(prototypes)
 
 
 def drop_unidentified(docs: DataFrame, identify: Callable[[Column], Column],

@@ -22,3 +22,9 @@ def test_each_stage_drops_its_own(spark, out):
         kept.append(sorted(r.doc_id for r in docs.collect()))
     assert kept == [[1, 2, 3, 6, 7, 8], [1, 3, 6, 7, 8], [1, 3, 6, 8], [1, 3, 8]]
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, out).collect()) == [1, 3, 8]
+
+
+def test_documents_without_any_language_label_stay(spark, out):
+    rows = [(1, "some words", None), (2, None, None), (3, "12 !", None), (4, "привет", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.identify_language(spark, docs, out).collect()) == [1, 4]
