@@ -2,7 +2,7 @@
 
 Posts run on executors, one partition at a time, inside an Arrow-batched
 function; each result becomes a row of the delivery log. A rerun reads the
-log first and skips every idempotency key already delivered.
+log first and skips every alert already delivered, by its key and body.
 """
 
 from __future__ import annotations
@@ -63,6 +63,8 @@ def _poster(endpoint: str, max_attempts: int, transport: Transport, backoff_s: f
 
 # Posts between two commits of the delivery log: as many may repeat after a stop.
 SLICE_ROWS = 50_000
+# What tells alerts apart: two topics can share a key and a time, with different bodies.
+ALERT = ["idempotency_key", "body"]
 
 
 def deliver(spark: SparkSession, alerts: DataFrame, endpoint: str, log_dir: str,
@@ -71,17 +73,16 @@ def deliver(spark: SparkSession, alerts: DataFrame, endpoint: str, log_dir: str,
     """Post each alert (``log_offset``, ``idempotency_key``, ``body``) and append the
     outcome to the delivery log at ``log_dir``, a slice of the alerts at a time.
 
-    Keys already delivered by an earlier run are skipped, and alerts that share
-    a key are posted once. An ``endpoint`` that isn't an ``http`` address is a drop
+    Alerts already delivered by an earlier run are skipped, and those that share
+    both key and body are posted once. An ``endpoint`` that isn't an ``http`` address is a drop
     folder, written by Spark. Returns one row per alert with what the log says
-    of its key: the delivered entry if any, else the latest attempt.
+    of its key and body: the delivered entry if any, else the latest attempt.
     """
     alerts = write_table(alerts.select("log_offset", "idempotency_key", "body"),
                          run_dir(spark, "to_deliver"))
-    todo = alerts.dropDuplicates(["idempotency_key"])
+    todo = alerts.dropDuplicates(ALERT)
     if (previous := _read_log(spark, log_dir)) is not None:
-        todo = todo.join(previous.filter("delivered").select("idempotency_key").distinct(),
-                         "idempotency_key", "left_anti")
+        todo = todo.join(previous.filter("delivered").select(*ALERT).distinct(), ALERT, "left_anti")
     slices = 1 + alerts.count() // slice_rows
     for i in range(slices):
         part = todo.filter(F.pmod(F.xxhash64("idempotency_key"), F.lit(slices)) == i) \
@@ -93,9 +94,9 @@ def deliver(spark: SparkSession, alerts: DataFrame, endpoint: str, log_dir: str,
             posted = write_table(part, endpoint).select(
                 "*", F.lit(1).alias("attempts"), F.lit(True).alias("delivered"))
         posted.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(log_dir)
-    best = _read_log(spark, log_dir).groupBy("idempotency_key").agg(F.max_by(
+    best = _read_log(spark, log_dir).groupBy(*ALERT).agg(F.max_by(
         F.struct("attempts", "delivered"), F.struct(F.col("delivered").cast("int"), "logged_at")).alias("b"))
-    return alerts.join(best, "idempotency_key").select(
+    return alerts.join(best, ALERT).select(
         "log_offset", "idempotency_key", "body", "b.attempts", "b.delivered")
 
 

@@ -224,3 +224,13 @@ def test_offset_gaps_across_buckets(spark):
                                "topic string, log_partition int, log_offset bigint")
     got = sorted(tuple(r) for r in offset_gaps(df, bucket=4).collect())
     assert got == [("A", 0, 3, 4, 2), ("A", 0, 9, 14, 6), ("A", 0, 18, 39, 22)]
+
+
+def test_alerts_that_share_a_key_are_each_delivered(spark, out):
+    # Made-up alerts for the test.
+    alerts = spark.createDataFrame([(1, "k|0", "a"), (2, "k|0", "b"), (3, "k|0", "b")],
+                                   "log_offset bigint, idempotency_key string, body string")
+    for _ in range(2):
+        log = deliver(spark, alerts, f"{out}/drop", f"{out}/log")
+        assert sorted(r.log_offset for r in log.collect() if r.delivered) == [1, 2, 3]
+        assert sorted(r.body for r in spark.read.parquet(f"{out}/drop").collect()) == ["a", "b"]
