@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwatch.llm import (bpe, decontaminate, exact_dedup, html_text, language_id, language_model,
-                          sharding, simhash, toxicity, url_filter)
+                          repeated_strings, sharding, simhash, toxicity, url_filter)
 from tagwatch.llm.common import hash_remainder, pick
 
 SHARDS = 16
@@ -48,6 +48,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
                          F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document an earlier one has already, and a digest of the rest."""
+    cut = repeated_strings.without_repeats(_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["begin"])
+    return cut.select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def encode_documents(docs: DataFrame) -> DataFrame:
     """Token ids of each document, their number, and digests of the ids and of the
     text they decode to, to compare runs and tokenizer versions."""
