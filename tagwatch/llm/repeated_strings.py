@@ -23,6 +23,7 @@ from tagwatch.llm.common import pick, stored, text_or_empty
 
 LENGTH = 50  # bytes
 SLICE_BYTES = 1 << 22  # text whose positions are worked on at once
+BROADCAST_BYTES = 1 << 26  # spans of more than this meet their texts in a shuffle
 
 
 def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -108,8 +109,7 @@ def _stretches(length: int):
             anchor, whole, owner, begin, end = found.stretches()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(_signed(anchor)), pa.array(_signed(whole)), rows.column("id").take(pa.array(owner)),
-                 pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32))],
-                names=["anchor", "whole", "id", "begin", "end"])
+                 pa.array(begin << 16 | end - begin)], names=["anchor", "whole", "id", "place"])
     return find
 
 
@@ -150,7 +150,7 @@ def _merged(length: int):
 def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """``id`` and ``spans``, the ranges of bytes (``begin`` up to ``end``) that are covered by strings
-    of ``length`` bytes (16 at least) which a text with a smaller id has too.
+    of ``length`` bytes (16 to 65,000) which a text with a smaller id has too.
 
     Spans are in order and neither overlap nor touch. Texts without any have no row; nor have
     those without an id, which aren't compared. Rows that repeat an id must repeat its text.
@@ -158,14 +158,17 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     texts = (pick(docs, id=id_col, text=text_col).where("id is not null")
              .select("id", text_or_empty("text").cast("binary").alias("text")))
     id_type = texts.schema["id"].dataType.simpleString()
-    rows = texts.mapInArrow(_stretches(length), f"anchor long, whole long, id {id_type}, begin int, end int")
+    rows = texts.mapInArrow(_stretches(length), f"anchor long, whole long, id {id_type}, place long")
     same_anchor, same_stretch = Window.partitionBy("anchor"), Window.partitionBy("anchor", "whole")
     ranked = stored(
         rows.withColumn("first_id", F.min("id").over(same_stretch))
         .withColumns({"least": F.min("id").over(same_anchor), "most": F.max("id").over(same_anchor),
                       "several": F.min("whole").over(same_anchor) < F.max("whole").over(same_anchor)})
         .where((F.col("least") < F.col("most")) & ((F.col("first_id") < F.col("id")) | F.col("several")))
-        .select("id", "begin", "end", (F.col("first_id") < F.col("id")).alias("known")), "stretches")
+        .select("id", F.shiftright("place", 16).cast("int").alias("begin"),
+                F.col("place").bitwiseAND(F.lit(0xFFFF)).cast("int").alias("width"),
+                (F.col("first_id") < F.col("id")).alias("known"))
+        .withColumn("end", F.col("begin") + F.col("width")), "stretches")
 
     stretch = F.struct("begin", "end")
     unsettled = (ranked.where("not known").groupBy("id").agg(F.collect_list(stretch).alias("open")))
@@ -195,10 +198,11 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
     """One row per text: ``id``, ``n_bytes``, the removed ``spans`` (see ``repeated_spans``) and ``kept``,
     the other bytes. A cut may part a character, so ``kept`` is binary. A null text is empty."""
     spans = stored(repeated_spans(docs, length, id_col, text_col), "spans")
+    size = spans.agg(F.sum(40 + 32 * F.size("spans"))).first()[0] or 0  # in memory
     texts = pick(docs, id=id_col, text=text_col).select(
         "id", text_or_empty("text").cast("binary").alias("text"))
     none = F.array().cast(spans.schema["spans"].dataType)
-    return (texts.join(spans, "id", "left")
+    return (texts.join(F.broadcast(spans) if size < BROADCAST_BYTES else spans, "id", "left")
             .select("id", F.octet_length("text").cast("long").alias("n_bytes"),
                     F.coalesce("spans", none).alias("spans"),
                     F.when(F.col("spans").isNull(), F.col("text")).otherwise(

@@ -38,7 +38,8 @@ def test_equals_brute_force(documents, monkeypatch):
         rows.append((i * 7 % 151, text))
     rows += [(200, "a" * 400), (201, "a" * 80), (202, "b" + "a" * 49), (203, "b" + "a" * 48 + "b"),
              (204, "ab" * 60), (205, "ba" * 60), (206, rows[3][1]), (207, None), (208, "")]
-    for length in (50, 17):
+    for length, limit in ((50, 1 << 26), (17, 0)):
+        monkeypatch.setattr(R, "BROADCAST_BYTES", limit)
         expected = by_definition(rows, length)
         assert result(documents(rows), length) == expected
         assert sum(len(spans) for _, spans, _ in expected.values()) > 100
