@@ -67,7 +67,14 @@ def throttle(candidates: DataFrame, key: str, ts: str, period_ms: str,
     task's fold. The candidates are written first, so that counting keys does
     not compute them twice.
     """
-    candidates = write_table(candidates, run_dir(candidates.sparkSession, "throttle_candidates"))
+    written = write_table(candidates, run_dir(candidates.sparkSession, "throttle_candidates"))
+    return throttle_written(written, key, ts, period_ms, order, num_partitions, large_key_rows)
+
+
+def throttle_written(candidates: DataFrame, key: str, ts: str, period_ms: str,
+                     order: list[str], num_partitions: int | None = None,
+                     large_key_rows: int = LARGE_KEY_ROWS) -> DataFrame:
+    """``throttle`` for candidates that are cheap to read twice: written or cached ones."""
     df = candidates.withColumn("_tk", F.col(key)).withColumn("_tts", F.col(ts)) \
         .withColumn("_tp", F.col(period_ms))
     large = df.groupBy("_tk").count().filter(F.col("count") > F.lit(int(large_key_rows))) \

@@ -70,6 +70,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run wrote itself."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as a new ``run=<id>`` folder of the table at ``path`` and return
     what was written, which also cuts the lineage of everything that made it.

@@ -5,7 +5,6 @@ import json
 import os
 import time
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from tagwatch.operators.alerts import parse_alert_payloads
@@ -14,6 +13,7 @@ from tagwatch.sources.tables import read_table_stream
 from tagwatch.streaming import jobs as J
 
 T0 = dt.datetime(2024, 1, 1)
+BASE_MS = 1_772_409_600_000  # 2026-03-02
 RAW = "topic string, name string, time string, value string, log_offset bigint, pos int, arrival_ts timestamp"
 CANDS = "log_offset bigint, key string, payload string, log_ts timestamp"
 
@@ -71,40 +71,39 @@ def test_throttle_stream_equals_batch_across_a_restart(spark, tmp_path):
     assert streamed == expected
 
 
-class KeyState:
-    """The state of one key, freed by timeout as the engine does it."""
+def candidate(offset, key, minute, logged=None, period="60m"):
+    payload = json.dumps({"key": key, "ts": BASE_MS + 60_000 * minute, "send_period": period,
+                          "topic": "A", "tag": key})
+    at = dt.datetime(2026, 3, 2) + dt.timedelta(minutes=minute if logged is None else logged)
+    return offset, key, payload, at
 
-    exists, hasTimedOut, timeout, now = False, False, None, 0
 
-    def update(self, value):
-        self.exists, self.get = True, value
-
-    def remove(self):
-        self.exists = False
-
-    def getCurrentProcessingTimeMs(self):
-        return self.now
-
-    def setTimeoutTimestamp(self, at):
-        self.timeout = at
-
-
-def test_backlog_after_a_long_stop_is_throttled():
-    minute, state = 60_000, KeyState()
-    decide = J._throttle_group([], ["ts"])
-
-    def judge(ts):
-        rows = pd.DataFrame({"ts": [ts], "period_ms": [60 * minute]})
-        return [t for found in decide(("k",), iter([rows]), state) for t in found["ts"]]
-
-    assert judge(0) == [0]
-    state.now = 120 * minute  # the job was down; the log still holds earlier candidates
-    if state.timeout is not None and state.timeout < state.now:
-        state.hasTimedOut = True
-        list(decide(("k",), iter([]), state))
-        state.hasTimedOut = False
-    assert judge(30 * minute) == []
-    assert judge(60 * minute) == [60 * minute]
+def run_throttle(spark, folder, *batches):
+    src, out, ck = (f"{folder}/{x}" for x in ("src", "out", "ck"))
+    for batch in batches:
+        append_file(spark, batch, CANDS, src)
+    J.start_throttle(read_table_stream(spark, src, "alert_candidates", 1), out, ck,
+                     available_now=True, grace_ms=0).awaitTermination()
+    sent = sorted(r.log_offset for r in spark.read.parquet(out).collect())
+    last = max(os.listdir(f"{ck}/quiet_times"), key=lambda name: int(name.split("=")[1]))
+    return sent, {r.key for r in spark.read.parquet(f"{ck}/quiet_times/{last}").collect()} - {None}
+
+
+def test_quiet_times_are_freed_by_the_log(spark, tmp_path):
+    sent, quiet = run_throttle(spark, tmp_path, [candidate(0, "a", 0), candidate(1, "b", 50)],
+                               [candidate(2, "c", 70)])
+    assert (sent, quiet) == ([0, 1, 2], {"b", "c"})
+    # a's time was freed; its late candidate is judged by the written alerts all the same.
+    sent, quiet = run_throttle(spark, tmp_path, [candidate(3, "a", 30, logged=75), candidate(4, "b", 80)],
+                               [candidate(5, "a", 60, logged=200)])
+    assert (sent, quiet) == ([0, 1, 2, 5], set())
+    assert len(os.listdir(tmp_path / "ck" / "quiet_times")) == 4  # two of each run
+
+
+def test_backlog_after_a_long_stop_is_throttled(spark, tmp_path):
+    assert run_throttle(spark, tmp_path, [candidate(0, "a", 0)])[0] == [0]
+    later = [[candidate(1, "x", 10)], [candidate(2, "a", 30)], [candidate(3, "a", 60)]]
+    assert run_throttle(spark, tmp_path, *later)[0] == [0, 1, 3]
 
 
 def test_frame_landing_is_exactly_once(spark, tmp_path):
