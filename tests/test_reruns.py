@@ -88,6 +88,38 @@ def test_a_stop_between_slices_repeats_no_logged_post(spark, out):
     assert all(posts.count(key) == 1 for key in logged)
 
 
+def test_posts_overlap_within_their_bound(spark, out):
+    # Made-up alerts; the slow transport notes when each post begins and ends.
+    alerts = spark.createDataFrame([(i, f"k{i}", f"body {i}") for i in range(60)], ALERTS).coalesce(1)
+
+    def post(url, body, headers):
+        begun = time.monotonic_ns()
+        time.sleep(0.05)
+        open(f"{out}/post-{begun}-{time.monotonic_ns()}", "w").close()
+        return 200 if body != b"body 7" else 500
+
+    log = deliver(spark, alerts, "mem://", f"{out}/log", transport=post, backoff_s=0, in_flight=5).collect()
+    assert {(r.log_offset, r.body, r.attempts, r.delivered) for r in log} == {
+        (i, f"body {i}", 3 if i == 7 else 1, i != 7) for i in range(60)}
+    posts = [name.split("-")[1:] for name in os.listdir(out) if name.startswith("post-")]
+    edges = sorted([(int(begun), 1) for begun, _ in posts] + [(int(ended), -1) for _, ended in posts])
+    tasks = spark.sparkContext.defaultParallelism
+    open_posts = [sum(step for _, step in edges[:i + 1]) for i in range(len(edges))]
+    assert len(posts) == 62 and 2 <= max(open_posts) <= 5 * tasks
+
+
+def test_a_changed_body_is_not_posted_again(spark, out):
+    # Made-up alerts.
+    first = spark.createDataFrame([(1, "k1", "{}"), (2, "k2", "{}")], ALERTS)
+    deliver(spark, first, f"{out}/drop", f"{out}/log")
+    second = spark.createDataFrame([(1, "k1", "{ }"), (3, "k3", "{}"), (4, "k3", "{ }")], ALERTS)
+    log = deliver(spark, second, f"{out}/drop", f"{out}/log").collect()
+    assert {(r.log_offset, r.body, r.delivered) for r in log} == {(1, "{ }", True), (3, "{}", True), (4, "{ }", True)}
+    dropped = spark.read.parquet(f"{out}/drop").collect()
+    assert sorted((r.idempotency_key, r.body) for r in dropped) == [
+        ("k1", "{}"), ("k2", "{}"), ("k3", "{ }"), ("k3", "{}")]
+
+
 def test_both_throttle_paths_take_the_longest_period(spark):
     longest = (1 << 63) - 1
     rows = [("k", 1000 + i, longest, "T", i) for i in range(6)]
