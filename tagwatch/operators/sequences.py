@@ -26,3 +26,22 @@ def consecutive_pairs(df: DataFrame, group: list[str], value: str, bucket: Colum
         .filter(F.col("prev").isNotNull()) \
         .select(*group, "prev", F.col("lo").alias("next"))
     return inner.unionByName(across)
+
+
+def running_least(df: DataFrame, at: str, value: str, name: str, width: int,
+                  inclusive: bool = False) -> DataFrame:
+    """Add ``name``: the least ``value`` of all rows whose bigint ``at`` is smaller than the
+    row's own (or equal, if ``inclusive``); null where there is none.
+
+    A prefix scan in two levels: within stretches of ``width`` in parallel, and over one row for
+    each stretch. ``value`` may be a struct, which settles ties by its later fields.
+    """
+    rows = df.withColumn("_b", F.col(at) - F.pmod(F.col(at), F.lit(width)))
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy("_b").agg(F.min(value).alias("_low"))
+               .select("_b", F.min("_low").over(earlier).alias("_carried")))
+    within = Window.partitionBy("_b").orderBy(at).rangeBetween(
+        Window.unboundedPreceding, 0 if inclusive else -1)
+    return (rows.join(carried, "_b")
+            .withColumn(name, F.least(F.min(value).over(within), F.col("_carried")))
+            .drop("_b", "_carried"))

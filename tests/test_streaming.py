@@ -106,6 +106,20 @@ def test_backlog_after_a_long_stop_is_throttled(spark, tmp_path):
     assert run_throttle(spark, tmp_path, *later)[0] == [0, 1, 3]
 
 
+def test_a_stream_prints_each_row_once(spark, tmp_path):
+    src, ck, log = (str(tmp_path / x) for x in ("src", "ck", "log"))
+
+    def emit(line):
+        with open(log, "a") as out:
+            out.write(line + "\n")
+
+    for key in "ab":
+        append_file(spark, [candidate(0, key, 0)], CANDS, src)
+        stream = read_table_stream(spark, src, "alert_candidates", 1).select("log_offset", "key")
+        J.start_printing(stream, ck, available_now=True, emit=emit).awaitTermination()
+    assert [json.loads(line) for line in open(log)] == [{"log_offset": 0, "key": k} for k in "ab"]
+
+
 def test_frame_landing_is_exactly_once(spark, tmp_path):
     src, out, ck = (str(tmp_path / x) for x in ("src", "out", "ck"))
     schema = "topic string, log_partition int, log_offset bigint, log_ts timestamp, key binary, value binary"
