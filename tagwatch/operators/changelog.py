@@ -103,10 +103,18 @@ def rule_versions(changes: DataFrame) -> DataFrame:
     """Validity intervals of each topic's rule: a version starts at an accepted
     r/c/u change (from the beginning for r) and ends at the topic's next
     accepted change in seq order."""
-    acc = accepted_changes(changes)
-    w = Window.partitionBy("tag_topic").orderBy("seq")
-    return (acc.withColumn("valid_to", F.lead("ts_ms").over(w))
-            .filter(F.col("op") != "d")
+    return as_versions(with_valid_to(accepted_changes(changes)))
+
+
+def with_valid_to(accepted: DataFrame) -> DataFrame:
+    """Accepted changes with the time of their topic's next one."""
+    return accepted.withColumn("valid_to", F.lead("ts_ms").over(
+        Window.partitionBy("tag_topic").orderBy("seq")))
+
+
+def as_versions(followed: DataFrame) -> DataFrame:
+    """Rule versions of accepted changes that carry ``valid_to``."""
+    return (followed.filter(F.col("op") != "d")
             .select("tag_topic", "seq", "id", "tag_name", "send_period", "send_times",
                     F.when(F.col("op") == "r", F.lit(None).cast("bigint"))
                     .otherwise(F.col("ts_ms")).alias("valid_from"),

@@ -8,39 +8,19 @@ alerts, so it is judged as if nothing had been freed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagwatch.functions.rules import period_ms
 from tagwatch.operators.throttle import throttle_written
-from tagwatch.session import remove_path
-from tagwatch.streaming.batches import earlier_batches, write_batch
+from tagwatch.streaming.batches import BatchState, earlier_batches, write_batch
 
 GRACE_MS = 3_600_000  # how long a passed quiet time is still kept, to read back few
 EARLIEST, LATEST = -(1 << 62), 1 << 62
 
 
-class QuietTimes:
-    """``key`` and ``quiet_until`` in epoch milliseconds, written anew for each micro-batch
-    under ``path``. The row without a key holds how far the log has been read."""
-
-    DDL = "key string, quiet_until bigint"
-
-    def __init__(self, path: str) -> None:
-        self.path, self._own = path, []
-
-    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """What the batch before ``batch_id`` left."""
-        if batch_id == 0:
-            return spark.createDataFrame([], self.DDL)
-        return spark.read.schema(self.DDL).parquet(f"{self.path}/batch_id={batch_id - 1}")
-
-    def write(self, quiet: DataFrame, batch_id: int) -> None:
-        """Write a batch's table. Of those that this run wrote, the last two are kept."""
-        write_batch(quiet, self.path, batch_id)
-        self._own.append(f"{self.path}/batch_id={batch_id}")
-        while len(self._own) > 2:
-            remove_path(quiet.sparkSession, self._own.pop(0))
+# The row without a key holds how far the log has been read.
+QUIET_DDL = "key string, quiet_until bigint"
 
 
 def _quiet_until() -> Column:
@@ -52,14 +32,14 @@ def _last_sent(alerts: DataFrame, order: list[str]) -> DataFrame:
     return alerts.groupBy("key").agg(F.max_by(_quiet_until(), F.struct(*order)).alias("quiet_until"))
 
 
-def throttle_batch(candidates: DataFrame, batch_id: int, quiet: QuietTimes, sent_table: str,
+def throttle_batch(candidates: DataFrame, batch_id: int, quiet: BatchState, sent_table: str,
                    sent_ddl: str, order: list[str], clock_ms: Column,
                    grace_ms: int = GRACE_MS) -> DataFrame:
     """Judge a micro-batch of ``candidates`` (``key``, ``ts``, ``period_ms`` and the columns of
     ``sent_ddl``), write those to send as a batch of ``sent_table`` and return them.
 
     A key's candidates are judged in the order of ``ts``, then ``order``, against those sent in
-    earlier batches. ``clock_ms`` is when a candidate reached the log. A batch that runs again
+    earlier batches, whose quiet times ``quiet`` holds (``QUIET_DDL``). ``clock_ms`` is when a candidate reached the log. A batch that runs again
     after a stop writes the same alerts.
     """
     spark = candidates.sparkSession
@@ -84,7 +64,7 @@ def throttle_batch(candidates: DataFrame, batch_id: int, quiet: QuietTimes, sent
 
     now = candidates.agg(F.max(clock_ms)).first()[0]
     now = max([t for t in (now, read_until) if t is not None], default=None)
-    clock = spark.createDataFrame([(None, now)], QuietTimes.DDL)
+    clock = spark.createDataFrame([(None, now)], QUIET_DDL)
     armed = _last_sent(judged, ["ts", *order])
     if now is not None:
         armed = armed.where(F.col("quiet_until") > F.lit(now - grace_ms))

@@ -135,6 +135,62 @@ def test_frame_landing_is_exactly_once(spark, tmp_path):
     assert os.path.isdir(ck)
 
 
+def spoil(folder):
+    """Replace landed files, so that a job that reads them fails."""
+    for name in os.listdir(folder):
+        for file in os.listdir(f"{folder}/{name}") if name.startswith("batch_id=") else []:
+            if file.endswith(".parquet"):
+                with open(f"{folder}/{name}/{file}", "w") as out:
+                    out.write("not readable")
+    for name in os.listdir(folder):
+        for file in os.listdir(f"{folder}/{name}"):
+            if file.endswith(".crc"):
+                os.remove(f"{folder}/{name}/{file}")
+
+
+def test_redelivered_records_are_found_without_reading_landed_ones(spark, tmp_path):
+    src, out, ck = (str(tmp_path / x) for x in ("src", "out", "ck"))
+    schema = "topic string, log_partition int, log_offset bigint, log_ts timestamp, key binary, value binary"
+
+    def run(*records):
+        append_file(spark, [(t, 0, i, T0, None, b"x") for t, i in records], schema, src)
+        J.start_frame_landing(read_table_stream(spark, src, "tag_frames", 1), out, ck,
+                              available_now=True).awaitTermination()
+        last = max(os.listdir(out), key=lambda name: int(name.split("=")[1]) if "=" in name else -1)
+        return sorted((r.topic, r.log_offset) for r in spark.read.parquet(f"{out}/{last}").collect())
+
+    assert run(*[("A", i) for i in range(1000, 1010)], ("A", 1012), ("B", 1)) == \
+        [("A", i) for i in (*range(1000, 1010), 1012)] + [("B", 1)]
+    spoil(out)
+    assert run(("A", 1005), ("A", 1010), ("A", 1010), ("A", 999), ("B", 2), ("B", 1)) == [
+        ("A", 999), ("A", 1010), ("B", 2)]
+    assert run(("A", 1011), ("A", 1012), ("A", 1000), ("B", 2)) == [("A", 1011)]
+    last = max(os.listdir(f"{ck}/landed_ranges"), key=lambda name: int(name.split("=")[1]))
+    ranges = spark.read.parquet(f"{ck}/landed_ranges/{last}").collect()
+    assert {tuple(r) for r in ranges} == {("A", 999, 1012), ("B", 1, 2)}
+
+
+def test_versions_follow_each_batch_of_changes(spark, data_root, tmp_path):
+    from tagwatch.operators.changelog import rule_versions
+    from tagwatch.sources.tables import read_table
+    log = read_table(spark, f"{data_root}/odd", "rule_changes")
+    rows = [tuple(r) for r in log.orderBy("seq").collect()]
+    n = len(rows) // 4
+    late = rows[n + 2:n + 6]  # these arrive a batch after their time
+    batches = [rows[:n], [r for r in rows[n:2 * n] if r not in late], late + rows[2 * n:3 * n] + rows[:3], rows[3 * n:]]
+    src, table, ck = (str(tmp_path / x) for x in ("src", "changes", "ck"))
+    for i, batch in enumerate(batches):
+        append_file(spark, batch, log.schema, src)
+        if i in (1, 3):
+            J.start_change_landing(read_table_stream(spark, src, "rule_changes", 1), table, ck,
+                                   available_now=True).awaitTermination()
+            arrived = spark.createDataFrame(sum(batches[:i + 1], []), log.schema)
+            kept = J.landed_versions(spark, J.version_table(table))
+            expected = rule_versions(arrived)
+            assert sorted(map(str, kept.select(*expected.columns).collect())) == sorted(map(str, expected.collect()))
+            spoil(table)
+
+
 def test_feed_framing_stream_keeps_every_sample(spark, tmp_path):
     from tagwatch.sources.frames import decode_frame
     src, log, ck = (str(tmp_path / x) for x in ("src", "log", "ck"))
