@@ -17,6 +17,7 @@ from tagwatch.operators.detect import missing_items
 from tagwatch.operators.joins import broadcast_if_small
 from tagwatch.operators.presence import DEFAULT_WINDOW_SECONDS, window_col
 from tagwatch.operators.rules import expand_items, rule_periods, rules_in_force
+from tagwatch.operators.runs import equal_runs
 from tagwatch.operators.sequences import consecutive_pairs
 from tagwatch.plans.common import (checked_windows, missing_with_rules, output_dir, readings, rules,
                                    valid_with_copies, window_presence)
@@ -317,3 +318,13 @@ def learned_silence_thresholds(spark: SparkSession, base: str) -> DataFrame:
         "topic", "name", F.col("n_gaps").cast("bigint").alias("n_gaps"),
         F.col("median_gap_s").cast("bigint").alias("median_gap_s"), "threshold_s", "last_ts",
         ((F.unix_seconds(end) - F.unix_seconds("last_ts")) > F.col("threshold_s")).alias("overdue"))
+
+
+def stuck_series(spark: SparkSession, base: str, min_span: int = 600) -> DataFrame:
+    """Sensors that went on reporting one frozen value for ``min_span`` seconds or more, which
+    the missing-tag check takes for healthy. Booleans, which often stay the same, don't count."""
+    numbers = R.valid_readings(readings(spark, base)).where("str_value is null")
+    runs = equal_runs(numbers, ["topic", "name"], min_span)
+    span = F.unix_micros("last_ts") - F.unix_micros("first_ts")
+    return runs.where(span >= 1_000_000 * min_span).select(
+        "topic", "name", "first_ts", "last_ts", "value", "n_readings")
