@@ -10,6 +10,7 @@ the article from the rest. The tree is grown from the labelled table below.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -34,6 +35,16 @@ consent cookie cookies copyright disclaimer footer masthead menu modal nav navba
 newsletter notice popup promo promoted related share sidebar social sponsor sponsored subscribe
 toolbar widget""".split())
 COMMENT_NAMES = frozenset("comment comments discussion disqus replies respond".split())
+# Words that a name may hold besides, as in "site-footer"; with others it says something else.
+NAME_PARTS = frozenset("""area bar block bottom box container content global header inner item items
+left links list main outer page panel primary reader right section secondary site slot top user wrap
+wrapper""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+# Open elements that a starting one ends, where their end tag was left out. A block also ends p.
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
+        "tr": {"tr", "td", "th"}, "option": {"option"}, "tbody": {"tr", "td", "th", "thead", "tbody"},
+        "tfoot": {"tr", "td", "th", "thead", "tbody"}}
 CONTENT_TAGS = frozenset(["article", "main"])
 
 
@@ -51,6 +62,7 @@ class BlockParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, int]] = []
+        self.counts: Counter[str] = Counter()  # of the open elements
         self.skipped = self.linked = 0
         self.parts: list[str] = []
         self.words = self.link_words = 0
@@ -60,25 +72,50 @@ class BlockParser(HTMLParser):
         return self.open[-1][1] if self.open else NOTHING
 
     def _kind(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
-        names = {word for key, value in attrs if key in ("class", "id", "role")
-                 for word in re.split(r"[^a-z]+", (value or "").lower())}
-        if self.markup == COMMENTS or names & COMMENT_NAMES:
+        if self.markup == COMMENTS:
             return COMMENTS
-        if tag in BESIDE_TAGS or names & BESIDE_NAMES or tag == "header" and self.markup != CONTENT:
+        if tag in BLOCKS and tag not in HEADINGS:
+            for name in (n for key, value in attrs if key in ("class", "id", "role") for n in (value or "").split()):
+                words = set(re.findall("[a-z]+", name.lower())) - NAME_PARTS
+                if words and words <= COMMENT_NAMES:
+                    return COMMENTS
+                if words and words <= BESIDE_NAMES:
+                    return BESIDE
+        if tag in BESIDE_TAGS or tag == "header" and self.markup != CONTENT:
             return BESIDE
         return CONTENT if tag in CONTENT_TAGS else self.markup
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.end_block()
+            self._imply_ends({"p"})
+            self._imply_ends(ENDS.get(tag, set()))
         if tag in VOID:
             self.parts.append(" ")
             return
         if tag not in ("html", "body"):
             self.open.append((tag, self._kind(tag, attrs)))
+            self.counts[tag] += 1
         self.skipped += tag in NOT_TEXT
         self.linked += tag == "a"
 
+    def _imply_ends(self, ended: set[str]) -> None:
+        """Close the innermost open block if it is one of ``ended``, and so on outwards."""
+        while any(self.counts[name] for name in ended):
+            block = next((name for name, _ in reversed(self.open) if name in BLOCKS), None)
+            if block not in ended:
+                break
+            self._close(block)
+
+    def _close(self, tag: str) -> None:
+        while self.counts[tag]:
+            name, _ = self.open.pop()
+            self.counts[name] -= 1
+            self.skipped -= name in NOT_TEXT
+            self.linked -= name == "a"
+            if name == tag:
+                break
+
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID:
@@ -87,13 +124,7 @@ class BlockParser(HTMLParser):
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.end_block()
-        if any(name == tag for name, _ in self.open):
-            while True:
-                name, _ = self.open.pop()
-                self.skipped -= name in NOT_TEXT
-                self.linked -= name == "a"
-                if name == tag:
-                    break
+        self._close(tag)
 
     def handle_data(self, data):
         if not self.skipped:
@@ -140,8 +171,13 @@ LABELLED = np.array([
     (60, 0.1, 40, 0.0, 30, 0.0, 0, 1), (25, 0.0, 8, 0.0, 2, 1.0, 0, 1), (90, 0.2, 60, 0.0, 4, 0.0, 0, 1),
     (18, 0.0, 30, 0.0, 45, 0.0, 0, 1), (7, 0.0, 2, 1.0, 45, 0.0, 0, 1), (4, 0.0, 50, 0.0, 60, 0.0, 0, 1),
     (6, 0.0, 35, 0.0, 40, 0.0, 0, 1), (24, 0.0, 1, 1.0, 25, 0.0, 0, 1), (28, 0.0, 3, 1.0, 24, 0.0, 0, 1),
-    (26, 0.0, 24, 0.0, 1, 1.0, 0, 1), (35, 0.0, 1, 1.0, 1, 1.0, 0, 1), (40, 0.1, 5, 0.0, 3, 0.0, 0, 1), (5, 0.0, 40, 0.0, 3, 0.0, 0, 0), (4, 0.0, 5, 0.0, 2, 1.0, 0, 0),
-    (3, 0.0, 2, 1.0, 4, 0.0, 0, 0), (6, 0.0, 60, 0.0, 0, 0.0, 0, 0), (2, 0.0, 3, 0.0, 2, 0.0, 0, 0),
+    (26, 0.0, 24, 0.0, 1, 1.0, 0, 1), (35, 0.0, 1, 1.0, 1, 1.0, 0, 1), (40, 0.1, 5, 0.0, 3, 0.0, 0, 1),
+    # short paragraphs and closing lines among others, and labels between links
+    (5, 0.0, 40, 0.0, 3, 0.0, 0, 1), (4, 0.0, 5, 0.0, 2, 1.0, 0, 1), (3, 0.0, 2, 1.0, 4, 0.0, 0, 1),
+    (6, 0.0, 60, 0.0, 0, 0.0, 0, 1), (2, 0.0, 3, 0.0, 2, 0.0, 0, 1), (14, 0.0, 14, 0.0, 14, 0.0, 0, 1),
+    (1, 0.0, 1, 0.0, 0, 0.0, 0, 1), (1, 0.0, 30, 0.0, 1, 1.0, 0, 1), (9, 0.3, 12, 0.0, 11, 0.0, 0, 1),
+    (3, 0.0, 1, 1.0, 1, 1.0, 0, 0), (5, 0.0, 2, 1.0, 2, 1.0, 0, 0), (8, 0.0, 3, 1.0, 1, 1.0, 0, 0),
+    (1, 0.0, 1, 1.0, 3, 1.0, 0, 0), (12, 0.0, 2, 1.0, 1, 1.0, 0, 0), (2, 0.0, 4, 0.9, 2, 0.8, 0, 0),
 ])
 
 
