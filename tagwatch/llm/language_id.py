@@ -25,7 +25,9 @@ GRAM = 3
 TEXTS_PER_LANGUAGE = 1000
 UNKNOWN = "und"
 CODES = 1024  # letters are told apart by code point modulo CODES - 1
-CHARACTERS = 1_000_000  # profiled at once
+CHARACTERS = 1_000_000  # profiled at once, in
+BLOCK_TEXTS = 2048      # texts at most, with counts for
+CHUNK_GRAMS = 4096      # n-grams at a time: these three bound the memory
 
 
 @lru_cache(maxsize=1)
@@ -67,12 +69,13 @@ def gram_vectors(grams: np.ndarray) -> np.ndarray:
 def profiles(texts: list[str | None]) -> Iterator[np.ndarray]:
     """The profile of each text at unit length, a block of texts at a time. Those
     without letters are all zero."""
-    block: list[np.ndarray] = []
+    block, held = [], 0
     for text in texts:
         block.append(grams_of(text))
-        if sum(map(len, block)) >= CHARACTERS:
+        held += len(block[-1])
+        if held >= CHARACTERS or len(block) == BLOCK_TEXTS:
             yield _profile(block)
-            block = []
+            block, held = [], 0
     if block:
         yield _profile(block)
 
@@ -80,11 +83,15 @@ def profiles(texts: list[str | None]) -> Iterator[np.ndarray]:
 def _profile(block: list[np.ndarray]) -> np.ndarray:
     grams, place = np.unique(np.concatenate(block), return_inverse=True)
     owner = np.repeat(np.arange(len(block)), [*map(len, block)])
-    counts = np.bincount(owner * len(grams) + place, minlength=len(block) * len(grams))
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
     summed = np.zeros((len(block), DIMENSIONS), np.float32)
-    counts = counts.reshape(len(block), len(grams)).astype(np.float32)
-    for start in range(0, len(grams), 4096):
-        summed += counts[:, start:start + 4096] @ gram_vectors(grams[start:start + 4096]).astype(np.float32)
+    for start in range(0, len(grams), CHUNK_GRAMS):
+        chunk = grams[start:start + CHUNK_GRAMS]
+        begin, end = np.searchsorted(place, [start, start + len(chunk)])
+        counts = np.bincount(owner[begin:end] * len(chunk) + place[begin:end] - start,
+                             minlength=len(block) * len(chunk)).reshape(len(block), len(chunk))
+        summed += counts.astype(np.float32) @ gram_vectors(chunk).astype(np.float32)
     return summed / np.maximum(np.linalg.norm(summed, axis=1, keepdims=True), 1e-9)
 
 

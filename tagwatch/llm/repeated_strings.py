@@ -8,6 +8,9 @@ Two things keep the rounds small. The first ranks only anchors: of each string o
 length, the half with the smallest hash, so that equal strings have equal anchors. And
 neighbouring strings with the same anchor are compared as one stretch of text. Only where a
 stretch is new but its anchor isn't does the second round rank each position.
+
+What repeats within a slice of texts is settled there, so that however many texts share a line,
+each slice sends it once.
 """
 
 from __future__ import annotations
@@ -99,6 +102,19 @@ def _sliced(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[pa
             yield rows, _Slice(rows.column("text").to_pylist(), length)
 
 
+def _settled(first: np.ndarray, second: np.ndarray, ids: pa.Array, owner: np.ndarray) -> np.ndarray:
+    """Which of the strings that two names stand for also occur in a text of the same slice with
+    a smaller id. Their first name is changed, so that they spread when ranked with others."""
+    number = np.unique(ids.to_numpy(zero_copy_only=False), return_inverse=True)[1][owner]
+    order = np.lexsort((number, second, first))
+    begins = np.append(True, (np.diff(first[order]) != 0) | (np.diff(second[order]) != 0))[:len(order)]
+    least = number[order][np.maximum.accumulate(np.where(begins, np.arange(len(order)), 0))]
+    settled = np.zeros(len(order), bool)
+    settled[order] = least < number[order]
+    first[settled] = _mixed(first[settled], np.flatnonzero(settled).astype(np.uint64))
+    return settled
+
+
 def _signed(names: np.ndarray) -> np.ndarray:
     return names.view(np.int64)
 
@@ -107,9 +123,10 @@ def _stretches(length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, found in _sliced(batches, length):
             anchor, whole, owner, begin, end = found.stretches()
+            settled = _settled(anchor, whole, rows.column("id"), owner)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(_signed(anchor)), pa.array(_signed(whole)), rows.column("id").take(pa.array(owner)),
-                 pa.array(begin << 16 | end - begin)], names=["anchor", "whole", "id", "place"])
+                 pa.array(begin << 17 | end - begin << 1 | settled)], names=["anchor", "whole", "id", "place"])
     return find
 
 
@@ -123,9 +140,10 @@ def _positions(length: int):
             owner = np.repeat(lists, counts)
             place = np.arange(counts.sum()) + np.repeat(begin - np.cumsum(counts) + counts, counts)
             left, right = found.pairs(place + found.begins[owner])
+            settled = _settled(left, right, rows.column("id"), owner)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(_signed(left)), pa.array(_signed(right)), rows.column("id").take(pa.array(owner)),
-                 pa.array(place.astype(np.int32))], names=["left", "right", "id", "begin"])
+                 pa.array(place << 1 | settled)], names=["left", "right", "id", "place"])
     return find
 
 
@@ -160,23 +178,25 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     id_type = texts.schema["id"].dataType.simpleString()
     rows = texts.mapInArrow(_stretches(length), f"anchor long, whole long, id {id_type}, place long")
     same_anchor, same_stretch = Window.partitionBy("anchor"), Window.partitionBy("anchor", "whole")
+    settled = F.col("place").bitwiseAND(F.lit(1)) == 1
+    known = settled | (F.col("first_id") < F.col("id"))
     ranked = stored(
         rows.withColumn("first_id", F.min("id").over(same_stretch))
         .withColumns({"least": F.min("id").over(same_anchor), "most": F.max("id").over(same_anchor),
                       "several": F.min("whole").over(same_anchor) < F.max("whole").over(same_anchor)})
-        .where((F.col("least") < F.col("most")) & ((F.col("first_id") < F.col("id")) | F.col("several")))
-        .select("id", F.shiftright("place", 16).cast("int").alias("begin"),
-                F.col("place").bitwiseAND(F.lit(0xFFFF)).cast("int").alias("width"),
-                (F.col("first_id") < F.col("id")).alias("known"))
+        .where(known | ((F.col("least") < F.col("most")) & F.col("several")))
+        .select("id", F.shiftright("place", 17).cast("int").alias("begin"),
+                F.shiftright("place", 1).bitwiseAND(F.lit(0xFFFF)).cast("int").alias("width"), known.alias("known"))
         .withColumn("end", F.col("begin") + F.col("width")), "stretches")
 
     stretch = F.struct("begin", "end")
     unsettled = (ranked.where("not known").groupBy("id").agg(F.collect_list(stretch).alias("open")))
     positions = (texts.join(unsettled, "id")
-                 .mapInArrow(_positions(length), f"left long, right long, id {id_type}, begin int"))
+                 .mapInArrow(_positions(length), f"left long, right long, id {id_type}, place long"))
     earlier = F.min("id").over(Window.partitionBy("left", "right"))
-    single = (positions.withColumn("first_id", earlier).where("first_id < id")
-              .select("id", "begin", F.col("begin").alias("end")))
+    begin = F.shiftright("place", 1).cast("int")
+    single = (positions.withColumn("first_id", earlier).where(known)
+              .select("id", begin.alias("begin"), begin.alias("end")))
     return (ranked.where("known").select("id", "begin", "end").unionByName(single)
             .groupBy("id").agg(F.collect_list(stretch).alias("found"))
             .select("id", _merged(length)("found").alias("spans")))

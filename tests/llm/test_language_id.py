@@ -1,7 +1,11 @@
+import random
+import tracemalloc
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from tagwatch.llm.common import hash_remainder, pick
-from tagwatch.llm.language_id import drop_unidentified, identifier, learn_languages
+from tagwatch.llm.language_id import drop_unidentified, identifier, learn_languages, profiles
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -36,3 +40,17 @@ def test_odd_rows(spark, documents):
 def test_nothing_learned(documents):
     found = pick(documents([(1, "some text")]), text="text").select(identifier({})(F.col("text")).alias("f")).first().f
     assert (found.lang, found.score) == ("und", 0)
+
+
+def test_many_texts_of_many_letters_need_little_memory():
+    # Made-up texts of random Chinese characters: nearly every n-gram is new.
+    random.seed(9)
+    texts = ["".join(chr(random.randint(0x4E00, 0x9FFF)) for _ in range(100)) for _ in range(4000)]
+    tracemalloc.start()
+    found = np.concatenate(list(profiles(texts)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.shape[0] == 4000 and peak < 400_000_000
+    for i in (0, 2047, 2048, 3999):
+        alone, = profiles([texts[i]])
+        assert np.allclose(alone[0], found[i], atol=1e-5)
