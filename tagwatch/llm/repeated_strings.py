@@ -104,7 +104,8 @@ def _sliced(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[pa
 
 def _settled(first: np.ndarray, second: np.ndarray, ids: pa.Array, owner: np.ndarray) -> np.ndarray:
     """Which of the strings that two names stand for also occur in a text of the same slice with
-    a smaller id. Their first name is changed, so that they spread when ranked with others."""
+    a smaller id. They need no ranking: their first name becomes a number that spreads them, and
+    their second 0."""
     number = np.unique(ids.to_numpy(zero_copy_only=False), return_inverse=True)[1][owner]
     order = np.lexsort((number, second, first))
     begins = np.append(True, (np.diff(first[order]) != 0) | (np.diff(second[order]) != 0))[:len(order)]
@@ -112,6 +113,7 @@ def _settled(first: np.ndarray, second: np.ndarray, ids: pa.Array, owner: np.nda
     settled = np.zeros(len(order), bool)
     settled[order] = least < number[order]
     first[settled] = _mixed(first[settled], np.flatnonzero(settled).astype(np.uint64))
+    second[settled] = 0
     return settled
 
 
@@ -186,8 +188,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                       "several": F.min("whole").over(same_anchor) < F.max("whole").over(same_anchor)})
         .where(known | ((F.col("least") < F.col("most")) & F.col("several")))
         .select("id", F.shiftright("place", 17).cast("int").alias("begin"),
-                F.shiftright("place", 1).bitwiseAND(F.lit(0xFFFF)).cast("int").alias("width"), known.alias("known"))
-        .withColumn("end", F.col("begin") + F.col("width")), "stretches")
+                F.shiftright("place", 1).bitwiseAND(F.lit(0xFFFF)).cast("int").alias("width"), known.alias("known")),
+        "stretches").select("id", "known", "begin", (F.col("begin") + F.col("width")).alias("end"))
 
     stretch = F.struct("begin", "end")
     unsettled = (ranked.where("not known").groupBy("id").agg(F.collect_list(stretch).alias("open")))
