@@ -22,7 +22,9 @@ def _number(value: Column) -> Column:
     beyond = F.when(digits.startswith("-"), F.lit(-(1 << 62))).otherwise(F.lit(1 << 62))
     exponent = F.when(digits == "", F.lit(0)).otherwise(F.coalesce(digits.try_cast("bigint"), beyond))
     length = F.length(value)
-    return (F.when(~value.rlike("^[^eE]*[1-9]") | (exponent < -length - 5), F.lit(0).cast(VALUE_TYPE))
+    plain = ~(value.contains("e") | value.contains("E"))
+    return (F.when(plain, value.try_cast(VALUE_TYPE))
+            .when(~value.rlike("^[^eE]*[1-9]") | (exponent < -length - 5), F.lit(0).cast(VALUE_TYPE))
             .when(exponent <= length + 40, value.try_cast(VALUE_TYPE)))
 
 
