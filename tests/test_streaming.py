@@ -44,6 +44,17 @@ def test_late_readings_follow_the_watermark(spark, tmp_path):
     assert got == {0: ["a", "late1"], 10: ["b", "behind", "c", "d"]}
 
 
+def test_an_idle_topic_holds_no_window_open(spark, tmp_path):
+    src, out, ck = (str(tmp_path / x) for x in ("src", "out", "ck"))
+    append_file(spark, [("idle", *reading("x", 1, 0)[1:]), reading("a", 2, 1)], RAW, src)
+    for offset, sec in ((2, 14), (3, 27)):  # only one topic goes on
+        append_file(spark, [reading("a", sec, offset)], RAW, src)
+    stream = J.valid_stream(read_table_stream(spark, src, "tag_readings", 1))
+    J.start_presence(stream, out, ck, available_now=True).awaitTermination()
+    got = {(r["topic"], (r["window_start"] - T0).seconds) for r in spark.read.parquet(out).collect()}
+    assert got == {("idle", 0), ("T", 0), ("T", 10)}
+
+
 def candidate_rows(n_keys=3, n=40):
     rows = []
     for i in range(n):
