@@ -8,13 +8,16 @@ builds the filter in segments, as many as the n-grams need. They are broadcast i
 groups of bounded size; each group finds the levels of its own n-grams in a pass
 over the texts, and the last pass scores them.
 
-The unigram baseline needs exact counts of all words. The most frequent words
-are broadcast with their counts; what a text holds of other words is joined with
-the full table of counts.
+The score is a true log-probability: what a word's followers weigh is divided by
+the sum of those weights over the whole vocabulary. That sum, and the exact counts
+for the unigram baseline, come from a table of all words. The most frequent words
+are broadcast with their rows of it; what a text holds of other words is joined
+with the full table. Each word of a text precedes one token, so one join gives both.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import islice
 from typing import NamedTuple
@@ -32,13 +35,16 @@ from tagwatch.llm.common import pick, slices, stored
 PRIOR = 2000.0
 FREQUENT_WORDS = 1_000_000
 SEGMENT_BITS = 1 << 20
-BITS_PER_ENTRY, PROBES = 10, 5
+PROBES = 6
+# An absent n-gram is held by mistake with this chance at most, and so seldom that
+# no word gets more than so many false followers, however large the vocabulary.
+FALSE_RATE, FALSE_FOLLOWERS = 0.01, PRIOR / 4
 GROUP_SEGMENTS = 2048  # broadcast at once, 256 MB
 TASK_SEGMENTS = 16  # filled by a task on average, at a byte a bit
 # The count that stands for each level: the geometric middle, and 0 if not held.
 COUNT_AT = np.array([0.0, *(np.sqrt(2.0 ** n * (2.0 ** (n + 1) - 1)) for n in range(64))])
 END = b" "  # the token that ends each text; no word is equal to it
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 SLICE_BYTES = 2_000_000  # of text scored at once
 
 
@@ -58,7 +64,7 @@ class Tokens:
         self.describe = describe
         self.numbers = _Numbers({END: 0})
         self.hashes = np.array([word_hash(END)], np.uint64)
-        self.facts = describe(self.hashes)
+        self.facts = describe(self.hashes)  # a column for each number
 
     def __call__(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token numbers of all texts, end to end, and how many each text has."""
@@ -107,10 +113,12 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         words, counts = np.unique(found, return_counts=True)
         pairs, pair_counts = np.unique(found[places_before(lengths)] << 32 | found,
                                        return_counts=True)
-        pairs = pair_hash(tokens.hashes[pairs >> 32], tokens.hashes[pairs & 0xFFFFFFFF])
-        for hashes, n in ((tokens.hashes[words], counts), (pairs, pair_counts)):
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)],
-                                             ["hash", "n"])
+        firsts = tokens.hashes[pairs >> 32]
+        pairs = pair_hash(firsts, tokens.hashes[pairs & 0xFFFFFFFF])
+        for hashes, first, n in ((tokens.hashes[words],) * 2 + (counts,), (pairs, firsts, pair_counts)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)), pa.array(first.view(np.int64)), pa.array(n)],
+                ["hash", "first", "n"])
 
 
 def is_word(hashed: str) -> Column:
@@ -118,10 +126,34 @@ def is_word(hashed: str) -> Column:
 
 
 def ngram_counts(texts: DataFrame) -> DataFrame:
-    """``hash`` and count ``n`` of all words and word pairs in the only column of
-    ``texts``."""
-    return (texts.mapInArrow(_count_batches, "hash long, n long")
-            .groupBy("hash").agg(F.sum("n").alias("n")))
+    """``hash``, hash of the ``first`` word and count ``n`` of all words and word pairs
+    in the only column of ``texts``."""
+    return (texts.mapInArrow(_count_batches, "hash long, first long, n long")
+            .groupBy("hash").agg(F.max("first").alias("first"), F.sum("n").alias("n")))
+
+
+def level_of(n: str) -> Column:
+    """The level of a count: its number of binary digits."""
+    return F.length(F.bin(n))
+
+
+def count_at(level: Column) -> Column:
+    """``COUNT_AT`` as an expression."""
+    return F.sqrt(F.pow(F.lit(2.0), level - 1) * (F.pow(F.lit(2.0), level) - 1))
+
+
+def word_table(counts: DataFrame) -> DataFrame:
+    """``hash`` and count ``n`` of each word, and what its ``followers`` weigh: the sum
+    of the counts that the filter gives back for the pairs it begins."""
+    return counts.groupBy(F.col("first").alias("hash")).agg(
+        F.sum(F.when(is_word("hash"), F.col("n"))).alias("n"),
+        F.sum(F.when(~is_word("hash"), count_at(level_of("n")))).alias("followers"))
+
+
+def bits_per_entry(distinct: int) -> float:
+    """Bits of the filter for each entry, for a vocabulary of ``distinct`` words."""
+    rate = min(FALSE_RATE, FALSE_FOLLOWERS / max(1, distinct))
+    return PROBES / -math.log(1 - rate ** (1 / PROBES))
 
 
 def segment_of(hashes: np.ndarray, segments: int) -> np.ndarray:
@@ -172,8 +204,11 @@ class Model(NamedTuple):
     segments: int  # in all groups
     words: np.ndarray
     counts: np.ndarray
+    followers: np.ndarray  # what those of each frequent word weigh
     tokens: int    # in training texts
     distinct: int
+    weight: float  # of all words: their counts as scoring sees them, and one for each and for unknown ones
+    unseen: float  # what a word's followers weigh besides those seen: the prior and expected false hits
     filled: DataFrame | None  # the whole filter as a table; stays on the driver
 
     def level(self, hashes: np.ndarray) -> np.ndarray:
@@ -191,16 +226,21 @@ class Model(NamedTuple):
             found[left] = level
         return found
 
-    def frequent(self, hashes: np.ndarray) -> np.ndarray:
-        """Exact counts of frequent words, and 0 for all others."""
-        if not len(self.words):
-            return np.zeros(len(hashes), np.int64)
-        place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[place] == hashes, self.counts[place], 0)
-
     def word_facts(self, hashes: np.ndarray) -> np.ndarray:
-        """Two rows: the exact counts of frequent words, and the levels of all."""
-        return np.array([self.frequent(hashes), self.level(hashes)])
+        """Three rows: the exact counts of frequent words and what their followers weigh,
+        0 for all others, and the levels of all."""
+        facts = np.zeros((3, len(hashes)))
+        if len(self.words):
+            place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+            facts[:2] = np.where(self.words[place] == hashes, (self.counts[place], self.followers[place]), 0)
+        facts[2] = self.level(hashes)
+        return facts
+
+    def follower_weight(self, exact: np.ndarray, level: np.ndarray, pair_level: np.ndarray) -> np.ndarray:
+        """What words weigh as followers, by their exact counts or else their levels, and
+        the levels of the pairs that they end."""
+        count = np.where(exact > 0, exact, COUNT_AT[level])
+        return COUNT_AT[pair_level] + PRIOR * (count + 1) / self.weight
 
 
 def load_group(filled: DataFrame, first: int, size: int) -> np.ndarray:
@@ -214,37 +254,41 @@ def load_group(filled: DataFrame, first: int, size: int) -> np.ndarray:
 def train(texts: DataFrame, frequent_words: int = FREQUENT_WORDS,
           group_segments: int = GROUP_SEGMENTS) -> tuple[Model, DataFrame]:
     """The model of the texts in the only column of ``texts``, with the first group of
-    its filter, and the counts of all their words (``hash``, ``n``). Null texts are
+    its filter, and the table of all their words (see ``word_table``). Null texts are
     empty; each text also counts one end."""
     counts = stored(ngram_counts(texts), "ngrams")
-    words = counts.where(is_word("hash"))
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    entries = counts.agg(F.sum(F.floor(F.log2("n")) + 1)).first()[0] or 0
-    segments = 1 + entries * BITS_PER_ENTRY // SEGMENT_BITS
+    words = stored(word_table(counts), "words")
+    tokens, distinct, by_level = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
+        F.coalesce(F.sum(count_at(level_of("n"))), F.lit(0.0))).first()
+    entries = counts.agg(F.sum(level_of("n"))).first()[0] or 0
+    segments = 1 + int(entries * bits_per_entry(distinct) / SEGMENT_BITS)
     filled = stored(filter_segments(counts, segments), "filter")
     top = words.orderBy(F.desc("n"), "hash").limit(frequent_words).toArrow()
-    hashes = top["hash"].to_numpy().view(np.uint64)
+    hashes, n = top["hash"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(hashes)
+    weight = by_level + (n - COUNT_AT[np.frexp(n)[1]]).sum() + distinct + 1
+    false_rate = (1 - math.exp(-PROBES * entries / (segments * SEGMENT_BITS))) ** PROBES
     return Model(load_group(filled, 0, min(group_segments, segments)), 0, segments, hashes[order],
-                 top["n"].to_numpy()[order], tokens, distinct, filled), words
+                 n[order], top["followers"].to_numpy()[order], tokens, distinct, float(weight),
+                 PRIOR + false_rate * distinct, filled), words
 
 
 def _look_up(model: Model, tokens: Tokens, texts: list[bytes | None], earlier: list[bytes | None]):
-    """Token numbers of all texts, how many each text has, the place before each token,
-    and two columns of levels: of each token, and of the pair that it ends. To what this
-    group holds, those found in ``earlier`` groups are added."""
+    """Token numbers of all texts, how many each text has, and two columns of levels: of
+    each token, and of the pair that it ends. To what this group holds, those found in
+    ``earlier`` groups are added."""
     found, lengths = tokens(texts)
-    before = places_before(lengths)
     levels = np.empty((len(found), 2), np.uint8)
-    levels[:, 0] = tokens.facts[1][found]
-    levels[:, 1] = model.level(pair_hash(tokens.hashes[found[before]], tokens.hashes[found]))
+    levels[:, 0] = tokens.facts[2][found]
+    levels[:, 1] = model.level(pair_hash(tokens.hashes[found[places_before(lengths)]], tokens.hashes[found]))
     if model.first:
         levels += np.frombuffer(b"".join(earlier), np.uint8).reshape(-1, 2)
-    return found, lengths, before, levels
+    return found, lengths, levels
 
 
 def _levels(*args) -> pa.Array:
-    _, lengths, _, levels = _look_up(*args)
+    _, lengths, levels = _look_up(*args)
     ends = np.cumsum(lengths)
     return pa.array([levels[end - n:end].tobytes() for end, n in zip(ends, lengths)], pa.binary())
 
@@ -252,12 +296,14 @@ def _levels(*args) -> pa.Array:
 def _score(model: Model, *args) -> pa.StructArray:
     everything = model.tokens + model.distinct + 1
     tokens = args[0]
-    found, lengths, before, levels = _look_up(model, *args)
-    exact = tokens.facts[0]
+    found, lengths, levels = _look_up(model, *args)
+    exact, followers, _ = tokens.facts
     single = np.log10((exact + 1) / everything)[found]
     known = exact[found] > 0
-    count = np.where(known, exact[found], COUNT_AT[levels[:, 0]])
-    both = np.log10((COUNT_AT[levels[:, 1]] + PRIOR * (count + 1) / everything) / (count[before] + PRIOR))
+    # Each token also precedes one: the last precedes the first. What followers of rare
+    # words weigh is divided by later.
+    both = (np.log10(model.follower_weight(exact[found], levels[:, 0], levels[:, 1]))
+            - np.where(known, np.log10(followers + model.unseen)[found], 0.0))
     starts = np.cumsum(lengths) - lengths
     rare = np.add.reduceat(~known, starts, dtype=np.int64)
     return pa.StructArray.from_arrays(
@@ -315,9 +361,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     others = (scored.select("row", F.explode("rare").alias("hash")).join(words, "hash", "left")
               .groupBy("row").agg(
                   F.count("n").alias("more_known"),
-                  F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / everything)).alias("more_base")))
+                  F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / everything)).alias("more_base"),
+                  F.sum(F.log10(F.coalesce("followers", F.lit(0.0)) + model.unseen)).alias("divisor")))
     return scored.join(others, "row", "left").select(
         "id", "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
+        (F.col("score") - F.coalesce("divisor", F.lit(0.0))).alias("score"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagwatch.llm.common import hash_remainder, pick
-from tagwatch.llm.language_model import score_texts, train, word_hash
+from tagwatch.llm.language_model import PRIOR, pair_hash, score_texts, train, word_hash
 
 
 def tokens(text):
@@ -47,7 +47,7 @@ def test_a_pair_seen_once_counts(documents):
 
 
 def test_scores_do_not_depend_on_how_the_filter_is_parted(documents):
-    rows = [(i, " ".join(f"w{i * 600 + k * k % 700}" for k in range(600))) for i in range(250)]
+    rows = [(i, " ".join(f"w{i * 600 + k * k % 700}" for k in range(600))) for i in range(400)]
     table = documents(rows + [(900, None), (901, "w1 w2")])
     whole, parted = (sorted(map(tuple, score_texts(table, hash_remainder("id", 7) == 2, frequent_words=50, **parts).collect()))
                      for parts in ({}, {"group_segments": 1}))
@@ -68,6 +68,41 @@ def test_filter_never_counts_too_low(spark):
     assert words.count() == len(counts) + 1
 
 
+@pytest.mark.parametrize("words", [3_000, 60_000])
+def test_chances_of_all_followers_sum_to_one(spark, words):
+    random.seed(4)
+    text = " ".join(f"w{int(words * random.random() ** 3)} {random.choice(['often', 'always often', ''])}"
+                    for _ in range(3 * words))
+    for frequent_words in (1_000_000, 100):
+        model, table = train(spark.createDataFrame([(text,)], "text string"), frequent_words)
+        table = table.toArrow()
+        hashes, n = table["hash"].to_numpy().view(np.uint64), table["n"].to_numpy()
+        exact, _, level = model.word_facts(hashes)
+        for before in (word_hash(b"often"), word_hash(b"always"), hashes[n.argmin()], word_hash(b"never seen")):
+            pairs = model.level(pair_hash(np.uint64(before), hashes))
+            weight = model.follower_weight(exact, level.astype(int), pairs).sum() + PRIOR / model.weight
+            seen = table["followers"].to_numpy()[hashes == np.uint64(before)].sum()
+            assert weight / (seen + model.unseen) == pytest.approx(1, abs=0.03)
+
+
+def test_score_is_the_product_of_the_chances(documents):
+    rows = [(i, " ".join(random.Random(i).choices("a b c d e".split(), k=i % 9))) for i in range(60)]
+    value = [0.0, *(math.sqrt(2 ** k * (2 ** (k + 1) - 1)) for k in range(20))]
+    pairs = Counter(p for _, text in rows for p in zip([b" ", *tokens(text)], tokens(text)))
+    single = Counter(t for _, text in rows for t in tokens(text))
+    followers = Counter()
+    for (before, _), n in pairs.items():
+        followers[before] += value[n.bit_length()]
+    for frequent_words in (100, 0):
+        exact = single if frequent_words else {t: value[n.bit_length()] for t, n in single.items()}
+        total = sum(exact.values()) + len(single) + 1
+        for row in score_texts(documents(rows), F.lit(False), frequent_words=frequent_words).collect():
+            mine = tokens(dict(rows)[row.id])
+            expected = sum(math.log10((value[pairs[b, t].bit_length()] + PRIOR * (exact[t] + 1) / total)
+                                      / (followers[b] + PRIOR)) for b, t in zip([b" ", *mine], mine))
+            assert row.score == pytest.approx(expected, abs=1e-6)
+
+
 def test_empty_tables(documents):
     assert score_texts(documents([]), hash_remainder("id", 7) == 2).count() == 0
     only_held_out = score_texts(documents([(1, "a b")]), hash_remainder("id", 1) == 0).first()
