@@ -35,10 +35,10 @@ from tagwatch.llm.common import pick, slices, stored
 PRIOR = 2000.0
 FREQUENT_WORDS = 1_000_000
 SEGMENT_BITS = 1 << 20
-PROBES = 6
+PROBES = 8
 # An absent n-gram is held by mistake with this chance at most, and so seldom that
 # no word gets more than so many false followers, however large the vocabulary.
-FALSE_RATE, FALSE_FOLLOWERS = 0.01, PRIOR / 4
+FALSE_RATE, FALSE_FOLLOWERS = 0.01, PRIOR
 GROUP_SEGMENTS = 2048  # broadcast at once, 256 MB
 TASK_SEGMENTS = 16  # filled by a task on average, at a byte a bit
 # The count that stands for each level: the geometric middle, and 0 if not held.
@@ -95,13 +95,23 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(31))
 
 
-# The lowest bit of a hash tells single words (0) from pairs (1).
+# The lowest bit of a hash tells single words (0) from pairs (1). A pair is counted by
+# its first word's hash, so marked, and half the bits of the second's; see ``hash_of``.
 def word_hash(word: bytes) -> int:
     return xxh64_intdigest(word) & ~1
 
 
+def half(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(1)).astype(np.uint32)
+
+
 def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(mix(first) + second) | np.uint64(1)
+    return (first | np.uint64(1)) ^ (half(second).astype(np.uint64) << np.uint64(32))
+
+
+def hash_of(first: str, second: str) -> Column:
+    """``pair_hash`` of counted n-grams; for single words, whose ``second`` is 0, their hash."""
+    return F.col(first).bitwiseXOR(F.shiftleft(F.col(second).cast("long"), 32))
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,23 +123,19 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         words, counts = np.unique(found, return_counts=True)
         pairs, pair_counts = np.unique(found[places_before(lengths)] << 32 | found,
                                        return_counts=True)
-        firsts = tokens.hashes[pairs >> 32]
-        pairs = pair_hash(firsts, tokens.hashes[pairs & 0xFFFFFFFF])
-        for hashes, first, n in ((tokens.hashes[words],) * 2 + (counts,), (pairs, firsts, pair_counts)):
+        for first, second, n in (
+                (tokens.hashes[words], np.zeros(len(words), np.uint32), counts),
+                (tokens.hashes[pairs >> 32] | np.uint64(1), half(tokens.hashes[pairs & 0xFFFFFFFF]), pair_counts)):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array(first.view(np.int64)), pa.array(n)],
-                ["hash", "first", "n"])
-
-
-def is_word(hashed: str) -> Column:
-    return F.col(hashed).bitwiseAND(F.lit(1)) == 0
+                [pa.array(first.view(np.int64)), pa.array(second.view(np.int32)), pa.array(n)],
+                ["first", "second", "n"])
 
 
 def ngram_counts(texts: DataFrame) -> DataFrame:
-    """``hash``, hash of the ``first`` word and count ``n`` of all words and word pairs
-    in the only column of ``texts``."""
-    return (texts.mapInArrow(_count_batches, "hash long, first long, n long")
-            .groupBy("hash").agg(F.max("first").alias("first"), F.sum("n").alias("n")))
+    """Count ``n`` of all words and word pairs in the only column of ``texts``, by the
+    hashes ``first`` and ``second``."""
+    return (texts.mapInArrow(_count_batches, "first long, second int, n long")
+            .groupBy("first", "second").agg(F.sum("n").alias("n")))
 
 
 def level_of(n: str) -> Column:
@@ -145,9 +151,10 @@ def count_at(level: Column) -> Column:
 def word_table(counts: DataFrame) -> DataFrame:
     """``hash`` and count ``n`` of each word, and what its ``followers`` weigh: the sum
     of the counts that the filter gives back for the pairs it begins."""
-    return counts.groupBy(F.col("first").alias("hash")).agg(
-        F.sum(F.when(is_word("hash"), F.col("n"))).alias("n"),
-        F.sum(F.when(~is_word("hash"), count_at(level_of("n")))).alias("followers"))
+    is_pair = F.col("first").bitwiseAND(F.lit(1)) == 1
+    return counts.groupBy(F.col("first").bitwiseAND(F.lit(-2)).alias("hash")).agg(
+        F.sum(F.when(~is_pair, F.col("n"))).alias("n"),
+        F.sum(F.when(is_pair, count_at(level_of("n")))).alias("followers"))
 
 
 def bits_per_entry(distinct: int) -> float:
@@ -157,7 +164,7 @@ def bits_per_entry(distinct: int) -> float:
 
 
 def segment_of(hashes: np.ndarray, segments: int) -> np.ndarray:
-    return (hashes >> np.uint64(1)).astype(np.int64) % segments
+    return (hashes >> np.uint64(32)).astype(np.int64) % segments
 
 
 def first_probe(hashes: np.ndarray, level: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -190,8 +197,8 @@ def filter_segments(counts: DataFrame, segments: int) -> DataFrame:
                 [pa.array([s]), pa.array([np.packbits(filled, bitorder="little").tobytes()])],
                 ["segment", "bits"])
 
-    return (counts.select("hash", "n")
-            .repartition(1 + segments // TASK_SEGMENTS, F.shiftrightunsigned("hash", 1) % segments)
+    return (counts.select(hash_of("first", "second").alias("hash"), "n")
+            .repartition(1 + segments // TASK_SEGMENTS, F.shiftrightunsigned("hash", 32) % segments)
             .mapInArrow(fill, "segment long, bits binary"))
 
 
@@ -246,7 +253,8 @@ class Model(NamedTuple):
 def load_group(filled: DataFrame, first: int, size: int) -> np.ndarray:
     """``size`` segments of a filter from ``first`` on, as a row of bytes for each."""
     bits = np.zeros((size, SEGMENT_BITS // 8), np.uint8)
-    for row in filled.where(F.col("segment").between(first, first + size - 1)).collect():
+    # One partition at a time, so that the driver holds the bits once.
+    for row in filled.where(F.col("segment").between(first, first + size - 1)).toLocalIterator():
         bits[row.segment - first] = np.frombuffer(row.bits, np.uint8)
     return bits
 
