@@ -35,16 +35,16 @@ from tagwatch.llm.common import pick, slices, stored
 PRIOR = 2000.0
 FREQUENT_WORDS = 1_000_000
 SEGMENT_BITS = 1 << 20
-PROBES = 8
+PROBES = 5
 # An absent n-gram is held by mistake with this chance at most, and so seldom that
 # no word gets more than so many false followers, however large the vocabulary.
-FALSE_RATE, FALSE_FOLLOWERS = 0.01, PRIOR
+FALSE_RATE, FALSE_FOLLOWERS = 0.01, 2 * PRIOR
 GROUP_SEGMENTS = 2048  # broadcast at once, 256 MB
 TASK_SEGMENTS = 16  # filled by a task on average, at a byte a bit
 # The count that stands for each level: the geometric middle, and 0 if not held.
 COUNT_AT = np.array([0.0, *(np.sqrt(2.0 ** n * (2.0 ** (n + 1) - 1)) for n in range(64))])
 END = b" "  # the token that ends each text; no word is equal to it
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 400_000
 SLICE_BYTES = 2_000_000  # of text scored at once
 
 
