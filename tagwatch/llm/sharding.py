@@ -77,9 +77,13 @@ def write_shards(docs: DataFrame, path: str, shards: int, id_col: str = "doc_id"
                  files_per_shard: int = 1) -> None:
     """Write ``docs`` as Parquet with a folder ``shard=N`` for each shard.
 
-    ``files_per_shard`` spreads a shard over so many tasks and files.
+    ``files_per_shard`` spreads a shard over so many tasks and files. If ``docs`` has a
+    column named ``shard``, it is kept and the folders are named ``shard_=N``.
     """
+    folder = "shard"
+    while folder in map(str.lower, docs.columns):
+        folder += "_"
     part = F.pmod(F.xxhash64(id_col, F.lit("file")), F.lit(files_per_shard))
-    (docs.withColumn("shard", shard_of(id_col, shards))
-     .repartition(shards * files_per_shard, "shard", part)
-     .write.partitionBy("shard").parquet(path))
+    (docs.withColumn(folder, shard_of(id_col, shards))
+     .repartition(shards * files_per_shard, folder, part)
+     .write.partitionBy(folder).parquet(path))

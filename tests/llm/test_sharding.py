@@ -41,3 +41,11 @@ def test_written_shards_hold_all_rows(spark, documents, out):
     back = spark.read.parquet(f"{out}/shards")
     assert sorted(r.doc_id for r in back.collect()) == list(range(100))
     assert back.select("shard").distinct().count() == 4
+
+
+def test_written_shards_keep_a_column_of_that_name(spark, documents, out):
+    docs = pick(documents([(i, f"mine {i}") for i in range(20)]), doc_id="doc_id", Shard="text")
+    write_shards(docs, f"{out}/named", 4)
+    back = spark.read.parquet(f"{out}/named")
+    assert sorted((r.doc_id, r.Shard) for r in back.collect()) == [(i, f"mine {i}") for i in range(20)]
+    assert back.select("shard_").distinct().count() > 1
