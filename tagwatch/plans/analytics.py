@@ -159,7 +159,9 @@ def series_last_value(spark: SparkSession, base: str, out_dir: str | None = None
     (a new table when absent) and return the new current version."""
     from tagwatch.sinks.versioned import VersionedTable
     table = VersionedTable(spark, f"{output_dir(spark, 'series_last_value', out_dir)}/current")
-    merged = upsert_last_values(table.current(), valid_with_copies(spark, base))
+    # An hour of a series in one task: little is left of it to send on.
+    by = ["topic", "name", F.date_trunc("hour", "arrival_ts")]
+    merged = upsert_last_values(table.current(), valid_with_copies(spark, base, by))
     return table.commit(merged.select(*LAST_VALUE_COLUMNS))
 
 

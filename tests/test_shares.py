@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tagwatch.plans import common
+from tagwatch.plans import analytics, common
 from tagwatch.sources import tables
 
 
@@ -26,3 +26,10 @@ def shares(df):
 def test_validation(spark, base):
     got = shares(common.readings(spark, base))
     assert sum(got) == 2000 and max(got) < 250
+
+
+def test_last_values(spark, base):
+    by_hour = ["topic", "name", F.date_trunc("hour", "arrival_ts")]
+    assert len(shares(common.valid_with_copies(spark, base, by_hour))) > 4
+    rows = analytics.series_last_value(spark, base, f"{base}/out").collect()
+    assert {(r.name, r.log_offset, r.pos) for r in rows} == {(f"n{i}", 199, i) for i in range(10)}
