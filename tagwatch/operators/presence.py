@@ -23,17 +23,19 @@ def presence(valid: DataFrame, size_seconds: int = DEFAULT_WINDOW_SECONDS) -> Da
             .agg(F.sort_array(F.collect_set("name")).alias("seen")))
 
 
-def presence_counts(valid: DataFrame, size_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+def presence_counts(valid: DataFrame, size_seconds: int = DEFAULT_WINDOW_SECONDS,
+                    tasks: int | None = None) -> DataFrame:
     """Presence rows plus ``n_readings``, the distinct readings per window.
 
     ``valid`` may hold redelivered copies, which share (topic, log_offset,
     pos) and hence a window. Rows are exchanged once, by (topic, window);
     the per-name distinct count and the per-window roll-up then both run on
     that partitioning without another shuffle, and the hot topic spreads over
-    its many windows.
+    its many windows. ``tasks`` is how many tasks share the rows, as each holds its own
+    in memory (the session's number of shuffle partitions by default).
     """
     w = valid.withColumn("window", window_col("ts", size_seconds))
-    per_name = (w.repartition("topic", "window")
+    per_name = (w.repartition(*([tasks] if tasks else []), "topic", "window")
                 .groupBy("topic", "window", "name")
                 .agg(F.count_distinct("log_offset", "pos").alias("n")))
     return per_name.groupBy("topic", "window").agg(

@@ -12,7 +12,7 @@ from tagwatch.operators.presence import DEFAULT_WINDOW_SECONDS, flatten_presence
 from tagwatch.operators.rules import expand_items, rules_in_force, rule_periods as _rule_periods
 from tagwatch.operators.rules import rule_validation_report as _rule_validation_report
 from tagwatch.operators.throttle import throttle
-from tagwatch.plans.common import (missing_with_rules, output_dir, readings, rules,
+from tagwatch.plans.common import (missing_with_rules, output_dir, reading_tasks, readings, rules,
                                    valid_with_copies, window_presence)
 from tagwatch.session import write_table
 
@@ -40,7 +40,8 @@ def reading_rejects(spark: SparkSession, base: str, out_dir: str | None = None)
 
 def tag_presence(spark: SparkSession, base: str,
                  size_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
-    return flatten_presence(presence_counts(valid_with_copies(spark, base), size_seconds))
+    return flatten_presence(presence_counts(valid_with_copies(spark, base), size_seconds,
+                                            reading_tasks(spark, base)))
 
 
 def rule_periods(spark: SparkSession, base: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tagwatch.plans import analytics, common
+from tagwatch.plans import analytics, common, readings
 from tagwatch.sources import tables
 
 
@@ -33,3 +33,9 @@ def test_last_values(spark, base):
     assert len(shares(common.valid_with_copies(spark, base, by_hour))) > 4
     rows = analytics.series_last_value(spark, base, f"{base}/out").collect()
     assert {(r.name, r.log_offset, r.pos) for r in rows} == {(f"n{i}", 199, i) for i in range(10)}
+
+
+def test_presence(spark, base):
+    windows = readings.tag_presence(spark, base)
+    assert len(shares(windows)) > 8
+    assert {(r.n_seen, r.n_readings) for r in windows.collect()} == {(10, 100)}
