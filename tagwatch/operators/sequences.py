@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def consecutive_pairs(df: DataFrame, group: list[str], value: str, bucket: Column) -> DataFrame:
+def consecutive_pairs(df: DataFrame, group: list[str], value: str, bucket: Column,
+                      tasks: int | None = None) -> DataFrame:
     """``group`` columns plus ``prev`` and ``next``: each pair of consecutive
     distinct values of ``value`` within a group. ``bucket`` must be a
-    non-decreasing function of ``value``."""
-    rows = df.select(*group, value).distinct().withColumn("_b", bucket)
+    non-decreasing function of ``value``. With ``tasks``, so many share the buckets."""
+    rows = df.select(*group, value).withColumn("_b", bucket)
+    rows = (rows.repartition(tasks, *group, "_b") if tasks else rows).distinct()
     inner = rows.withColumn("prev", F.lag(value).over(
         Window.partitionBy(*group, "_b").orderBy(value))) \
         .filter(F.col("prev").isNotNull()) \

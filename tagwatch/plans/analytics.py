@@ -19,7 +19,7 @@ from tagwatch.operators.presence import DEFAULT_WINDOW_SECONDS, window_col
 from tagwatch.operators.rules import expand_items, rule_periods, rules_in_force
 from tagwatch.operators.runs import equal_runs
 from tagwatch.operators.sequences import consecutive_pairs
-from tagwatch.plans.common import (checked_windows, missing_with_rules, output_dir, readings, rules,
+from tagwatch.plans.common import (checked_windows, missing_with_rules, output_dir, reading_tasks, readings, rules,
                                    valid_with_copies, window_presence)
 from tagwatch.session import run_dir, write_table
 
@@ -303,8 +303,10 @@ def learned_silence_thresholds(spark: SparkSession, base: str) -> DataFrame:
     """Median reporting gap per series from a histogram of gaps. Gaps are
     pairs of consecutive distinct seconds, paired day by day so no window
     spans a whole series, and the median needs only (series, gap) counts."""
-    v = valid_with_copies(spark, base).withColumn("s", F.unix_seconds("ts"))
-    pairs = consecutive_pairs(v, ["topic", "name"], "s", F.floor(F.col("s") / F.lit(86_400)))
+    v = write_table(valid_with_copies(spark, base).select("topic", "name", "ts"), run_dir(spark, "reading_times")) \
+        .withColumn("s", F.unix_seconds("ts"))
+    pairs = consecutive_pairs(v, ["topic", "name"], "s", F.floor(F.col("s") / F.lit(86_400)),
+                              reading_tasks(spark, base))
     gaps = pairs.select("topic", "name", (F.col("next") - F.col("prev")).alias("gap"))
     hist = gaps.groupBy("topic", "name", "gap").agg(F.count(F.lit(1)).alias("c"))
     series = Window.partitionBy("topic", "name")

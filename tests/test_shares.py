@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tagwatch.operators.sequences import consecutive_pairs
 from tagwatch.plans import analytics, common, readings
 from tagwatch.sources import tables
 
@@ -39,3 +40,10 @@ def test_presence(spark, base):
     windows = readings.tag_presence(spark, base)
     assert len(shares(windows)) > 8
     assert {(r.n_seen, r.n_readings) for r in windows.collect()} == {(10, 100)}
+
+
+def test_pairs(spark):
+    numbers = spark.range(400).selectExpr("id AS v", "id div 200 AS g")
+    pairs = consecutive_pairs(numbers, ["g"], "v", F.floor(F.col("v") / 10), tasks=40)
+    assert len(shares(pairs.where("prev % 10 < 9"))) > 8
+    assert sorted((r.prev, r.next) for r in pairs.collect()) == [(i, i + 1) for i in range(399) if i != 199]
