@@ -15,22 +15,27 @@ from tagwatch.operators.detect import explode_missing, rules_as_of
 from tagwatch.operators.lateness import DELAY_MS, arrivals, closing_times, mark_dropped
 from tagwatch.operators.presence import DEFAULT_WINDOW_SECONDS
 from tagwatch.operators.throttle import throttle_written
-from tagwatch.plans.common import readings
 from tagwatch.session import run_dir, write_table
 from tagwatch.sinks.console import print_rows
-from tagwatch.sources.tables import read_table
+from tagwatch.sources.tables import read_table, spread_by, task_count
 
 MAX_TAGS = 1 << 24  # in one rule
 
 
 def _arrived(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """Valid readings, written once, and what led at each arrival."""
-    valid = write_table(R.valid_readings(readings(spark, base))
-                        .select("topic", "name", "ts", "log_offset", "pos", "arrival_ts"),
-                        run_dir(spark, "valid_readings"))
+    valid = write_table(R.distinct_readings(timed_readings(spark, base)), run_dir(spark, "valid_readings"))
     return valid, arrivals(valid)
 
 
+def timed_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Valid readings with copies, without their values, shared out by frame. They are
+    validated first, so that the texts of times and values aren't sent along."""
+    raw = read_table(spark, base, "tag_readings")
+    valid = R.typed(R.classify(raw), ["log_offset", "pos", "arrival_ts"])
+    return spread_by(valid.select("topic", "name", "ts", "log_offset", "pos", "arrival_ts"), R.FRAME_ID, task_count(raw))
+
+
 def late_drop_causes(spark: SparkSession, base: str, delay_ms: int = DELAY_MS,
                      size_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Which sensors run ahead of time and so make the alert job drop other readings as late:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagwatch.operators.sequences import consecutive_pairs
-from tagwatch.plans import analytics, common, readings
+from tagwatch.plans import analytics, common, readings, replay
 from tagwatch.sources import tables
 
 
@@ -47,3 +47,11 @@ def test_pairs(spark):
     pairs = consecutive_pairs(numbers, ["g"], "v", F.floor(F.col("v") / 10), tasks=40)
     assert len(shares(pairs.where("prev % 10 < 9"))) > 8
     assert sorted((r.prev, r.next) for r in pairs.collect()) == [(i, i + 1) for i in range(399) if i != 199]
+
+
+def test_values_stay_behind_when_only_times_count(spark, base):
+    sent = replay.timed_readings(spark, base)
+    plan = sent._jdf.queryExecution().optimizedPlan()
+    assert "RepartitionByExpression" in plan.toString().splitlines()[0]
+    assert {c for c in ("time", "value") if f"{c}#" in plan.output().mkString(" ")} == set()
+    assert sent.count() == 2000 and max(shares(sent)) < 250
