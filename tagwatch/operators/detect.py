@@ -7,6 +7,8 @@ a row-count check, and every step after the join is narrow.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +32,18 @@ def missing_items(items: Column, seen: Column) -> Column:
 
     ``array_except`` builds a hash set of ``seen`` (linear), so the per-item
     membership test only runs against the names actually missing, which keeps
-    wide topics with thousands of tags cheap.
+    wide topics with thousands of tags cheap. A lambda works out what it names
+    anew for each element, so both lists are bound first, as lambda arguments.
     """
-    absent = F.array_except(items, seen)
-    numbered = F.arrays_zip(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1))).alias("tag_pos"),
+    def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+        return F.get(F.transform(F.array(value), use), F.lit(0))
+
+    def numbered(items: Column) -> Column:
+        return F.arrays_zip(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1))).alias("tag_pos"),
                             items.alias("tag"))
-    return F.filter(numbered, lambda x: x["tag"].isNotNull() & F.array_contains(absent, x["tag"]))
+
+    return bound(items, lambda i: bound(F.array_except(i, seen), lambda absent: F.filter(
+        numbered(i), lambda x: x["tag"].isNotNull() & F.array_contains(absent, x["tag"]))))
 
 
 def explode_missing(checked: DataFrame, keep: list[str]) -> DataFrame:
