@@ -17,24 +17,35 @@ DELAY_MS = 1000
 STRETCH_US = 60_000_000  # a minute
 
 
-def arrivals(valid: DataFrame) -> DataFrame:
-    """For each ``arrival_ts`` of valid readings, the ``leading`` one: that of the largest ``ts``
-    (kept negated, in microseconds), then the first by topic, log_offset and pos. Written as a table."""
-    leading = F.struct((-F.unix_micros("ts")).alias("minus_ts"), "arrival_ts", "topic", "log_offset",
-                       "pos", "name")
-    found = valid.groupBy("arrival_ts").agg(F.min(leading).alias("leading"))
-    return write_table(found, run_dir(valid.sparkSession, "arrivals"))
+def frames(valid: DataFrame) -> DataFrame:
+    """Valid readings gathered by the frame that brought them, as ``readings``. They arrived together,
+    so that later steps sort and send a row for each frame and not for each reading."""
+    return (valid.groupBy("topic", "log_offset", "arrival_ts")
+            .agg(F.collect_list(F.struct("ts", "name", "pos")).alias("readings")))
 
 
-def mark_dropped(valid: DataFrame, arrived: DataFrame, delay_ms: int = DELAY_MS,
-                 size_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
-    """Valid readings with their ``window``, the ``leader`` (the reading that first brought the
-    largest event time before they arrived) and ``dropped``: the window had closed by then."""
+def arrivals(framed: DataFrame) -> DataFrame:
+    """For each ``arrival_ts`` of ``frames``, the ``leading`` reading: that of the largest ``ts``
+    (kept negated, in microseconds), then the first by topic, log_offset and pos. Written as a table."""
+    first = F.array_min(F.transform("readings", lambda r: F.struct(
+        (-F.unix_micros(r["ts"])).alias("minus_ts"), r["pos"].alias("pos"), r["name"].alias("name"))))
+    leading = F.struct("first.minus_ts", "arrival_ts", "topic", "log_offset", "first.pos", "first.name")
+    found = framed.withColumn("first", first).groupBy("arrival_ts").agg(F.min(leading).alias("leading"))
+    return write_table(found, run_dir(framed.sparkSession, "arrivals"))
+
+
+def mark_dropped(framed: DataFrame, arrived: DataFrame, delay_ms: int = DELAY_MS,
+                 size_seconds: int = DEFAULT_WINDOW_SECONDS, fields: tuple[str, ...] = ("ts", "name")) -> DataFrame:
+    """The readings of ``frames`` with their ``window``, the ``leader`` (the reading that first brought the
+    largest event time before they arrived) and ``dropped``: the window had closed by then.
+    Of their own fields only ``fields`` are sent along, which include ``ts``."""
     leaders = running_least(arrived.withColumn("at", F.unix_micros("arrival_ts")),
                             "at", "leading", "leader", STRETCH_US).select("arrival_ts", "leader")
-    windowed = valid.withColumn("window", window_col("ts", size_seconds))
+    kept = F.arrays_zip(*[F.col(f"readings.{field}").alias(field) for field in fields])
+    readings = (framed.select("topic", "arrival_ts", kept.alias("readings")).join(leaders, "arrival_ts")
+                .select("topic", "arrival_ts", "leader", F.inline("readings")))
     closed = F.unix_micros("window.end") <= -F.col("leader.minus_ts") - 1000 * delay_ms
-    return (windowed.join(leaders, "arrival_ts")
+    return (readings.withColumn("window", window_col("ts", size_seconds))
             .withColumn("dropped", F.coalesce(closed, F.lit(False))))
 
 

@@ -12,7 +12,7 @@ from tagwatch.operators import readings as R
 from tagwatch.operators.alerts import build_alerts
 from tagwatch.operators.changelog import rule_versions
 from tagwatch.operators.detect import explode_missing, rules_as_of
-from tagwatch.operators.lateness import DELAY_MS, arrivals, closing_times, mark_dropped
+from tagwatch.operators.lateness import DELAY_MS, arrivals, closing_times, frames, mark_dropped
 from tagwatch.operators.presence import DEFAULT_WINDOW_SECONDS
 from tagwatch.operators.throttle import throttle_written
 from tagwatch.session import run_dir, write_table
@@ -23,9 +23,9 @@ MAX_TAGS = 1 << 24  # in one rule
 
 
 def _arrived(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    """Valid readings, written once, and what led at each arrival."""
-    valid = write_table(R.distinct_readings(timed_readings(spark, base)), run_dir(spark, "valid_readings"))
-    return valid, arrivals(valid)
+    """Valid readings by frame, written once, and what led at each arrival."""
+    framed = write_table(frames(R.distinct_readings(timed_readings(spark, base))), run_dir(spark, "valid_readings"))
+    return framed, arrivals(framed)
 
 
 def timed_readings(spark: SparkSession, base: str) -> DataFrame:
@@ -41,7 +41,7 @@ def late_drop_causes(spark: SparkSession, base: str, delay_ms: int = DELAY_MS,
     """Which sensors run ahead of time and so make the alert job drop other readings as late:
     for each of them, the readings that it cost every topic and how far ahead it was."""
     ahead = (-F.col("leader.minus_ts") - F.unix_micros("leader.arrival_ts")) / 1e6
-    return (mark_dropped(*_arrived(spark, base), delay_ms, size_seconds).where("dropped")
+    return (mark_dropped(*_arrived(spark, base), delay_ms, size_seconds, ("ts",)).where("dropped")
             .groupBy(F.col("leader.topic").alias("cause_topic"), F.col("leader.name").alias("cause_name"), "topic")
             .agg(F.count(F.lit(1)).alias("n_dropped"), F.max(ahead).alias("max_ahead_s")))
 
@@ -55,8 +55,8 @@ def alert_replay(spark: SparkSession, base: str, delay_ms: int = DELAY_MS,
     reaches its end: that moment picks the rule version and stamps the alert. ``false_alarm``
     marks alerts for a tag that had reported in the window, but too late to be seen.
     """
-    valid, arrived = _arrived(spark, base)
-    marked = mark_dropped(valid, arrived, delay_ms, size_seconds)
+    framed, arrived = _arrived(spark, base)
+    marked = mark_dropped(framed, arrived, delay_ms, size_seconds)
     windows = write_table(marked.groupBy("topic", "window").agg(
         F.sort_array(F.collect_set(F.when(~F.col("dropped"), F.col("name")))).alias("seen"),
         F.collect_set(F.when(F.col("dropped"), F.col("name"))).alias("late")).where(F.size("seen") > 0),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tagwatch.operators import readings as R
 from tagwatch.operators.changelog import rule_versions
+from tagwatch.operators.lateness import arrivals, frames, mark_dropped
 from tagwatch.operators.sequences import running_least
 from tagwatch.plans import replay
 from tagwatch.sources.tables import read_table
@@ -116,3 +117,17 @@ def test_alert_replay(spark, data_root, out, folder):
     got = {tuple(r) for r in replay.alert_replay(spark, base, emit=note).collect()}
     assert got == expected and any(r[-1] for r in got)
     assert len(open(f"{out}/printed").readlines()) == len(got)
+
+
+def test_readings_of_a_frame_are_judged_as_one_row(spark):
+    start = dt.datetime(2026, 3, 2)
+    rows = [("T", f"tag{pos}", start + dt.timedelta(seconds=60 * frame + pos % 2), frame, pos,
+             start + dt.timedelta(seconds=60 * frame)) for frame in range(10) for pos in range(20)]
+    valid = spark.createDataFrame(rows, "topic string, name string, ts timestamp, log_offset bigint, pos int, "
+                                        "arrival_ts timestamp")
+    framed = frames(valid)
+    assert [len(r.readings) for r in framed.collect()] == [20] * 10
+    leading = {r.leading.log_offset: (r.leading.pos, r.leading.name) for r in arrivals(framed).collect()}
+    assert leading == {frame: (1, "tag1") for frame in range(10)}
+    marked = mark_dropped(framed, arrivals(framed))
+    assert marked.count() == 200 and marked.where("dropped").isEmpty()
